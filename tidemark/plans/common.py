@@ -21,6 +21,7 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "instruments")
 
 
-def sql_with(*ctes: str, body: str) -> str:
+def sql_with(*ctes: str, body: str, recursive: bool = False) -> str:
     """Join common table expressions and a final SELECT into one DuckDB statement."""
-    return "WITH " + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n" + body
+    head = "WITH RECURSIVE " if recursive else "WITH "
+    return head + ",\n".join(c.strip().rstrip(",") for c in ctes) + "\n" + body
