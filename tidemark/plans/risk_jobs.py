@@ -56,3 +56,179 @@ SELECT m.symbol, annual_return, volatility,
 FROM m JOIN dd USING (symbol) LEFT JOIN ba USING (symbol)
 WHERE n >= 3
 """)
+
+
+DD_CTE = """
+ddr AS (SELECT symbol, trade_date, close, r,
+               close / max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd FROM rets)"""
+
+
+def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per symbol against the benchmark's total return."""
+    return risk.kpi_snapshot(clean(spark, data_dir), instruments(spark, data_dir))
+
+
+KPI_SNAPSHOT_SQL = sql_with(CLEAN_BARS_SQL, DD_CTE, """
+bt AS (SELECT 100 * (arg_max(close, trade_date) / arg_min(close, trade_date) - 1) AS benchmark_return_pct
+       FROM clean WHERE symbol IN (SELECT symbol FROM benchmark))""", """
+k AS (SELECT symbol, count(r) AS n,
+             100 * (arg_max(close, trade_date) / arg_min(close, trade_date) - 1) AS total_return_pct,
+             avg(r) * 252 AS annual_return, stddev_samp(r) * sqrt(252) AS volatility,
+             quantile_cont(r, 0.05) AS var, min(dd) AS max_drawdown
+      FROM ddr WHERE symbol NOT IN (SELECT symbol FROM benchmark) GROUP BY symbol)""", body="""
+SELECT symbol, total_return_pct, benchmark_return_pct, annual_return, volatility,
+       CASE WHEN volatility <> 0 THEN (annual_return - 0.053) / volatility END AS sharpe, var, max_drawdown
+FROM k CROSS JOIN bt WHERE n >= 3
+""")
+
+
+def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total percent return per symbol, with the benchmark's over the same sessions."""
+    return ret.total_return(clean(spark, data_dir), instruments(spark, data_dir))
+
+
+TOTAL_RETURN_SQL = sql_with(CLEAN_BARS_SQL, """
+e AS (SELECT symbol, min(trade_date) AS d0, max(trade_date) AS d1,
+             arg_min(close, trade_date) AS c0, arg_max(close, trade_date) AS c1 FROM clean GROUP BY symbol)""",
+                            """
+bc AS (SELECT trade_date, close FROM clean WHERE symbol IN (SELECT symbol FROM benchmark))""", body="""
+SELECT e.symbol, 100 * (c1 / c0 - 1) AS total_return_pct, 100 * (b1.close / b0.close - 1) AS benchmark_return_pct
+FROM e LEFT JOIN bc b0 ON b0.trade_date = e.d0 LEFT JOIN bc b1 ON b1.trade_date = e.d1
+""")
+
+
+def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily drawdown from the running peak close."""
+    return ret.drawdown_series(clean(spark, data_dir))
+
+
+DRAWDOWN_SERIES_SQL = sql_with(CLEAN_BARS_SQL, body="""
+SELECT symbol, trade_date, (close - peak) / peak AS drawdown FROM (
+  SELECT symbol, trade_date, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM clean)
+""")
+
+
+def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running compounded return, log returns compounded as if simple."""
+    return ret.cumulative_returns(clean(spark, data_dir))
+
+
+CUMULATIVE_RETURNS_SQL = sql_with(CLEAN_BARS_SQL, body="""
+SELECT symbol, trade_date, product(1 + r) OVER (PARTITION BY symbol ORDER BY trade_date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS cumulative_return
+FROM rets WHERE r IS NOT NULL
+""")
+
+
+def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close over the symbol's first clean close."""
+    return ret.normalized_prices(clean(spark, data_dir))
+
+
+NORMALIZED_PRICES_SQL = sql_with(CLEAN_BARS_SQL, body="""
+SELECT symbol, trade_date, close / first_value(close) OVER (PARTITION BY symbol ORDER BY trade_date)
+       AS normalized FROM clean
+""")
+
+
+def calmar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calmar ratio: annualised mean log return over the absolute maximum drawdown."""
+    return risk.calmar(clean(spark, data_dir))
+
+
+CALMAR_SQL = sql_with(CLEAN_BARS_SQL, DD_CTE, body="""
+SELECT symbol, CASE WHEN min(dd) <> 0 THEN avg(r) * 252 / abs(min(dd)) END AS calmar, min(dd) AS max_drawdown
+FROM ddr GROUP BY symbol HAVING count(r) >= 1
+""")
+
+
+def var_parametric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal one-day VaR at 95% and 99%."""
+    return risk.var_parametric(ret.log_returns(clean(spark, data_dir)))
+
+
+VAR_PARAMETRIC_SQL = sql_with(CLEAN_BARS_SQL, body="""
+SELECT symbol, avg(r) - 1.6448536269514729 * stddev_samp(r) AS var_95,
+       avg(r) - 2.3263478740408408 * stddev_samp(r) AS var_99
+FROM rets WHERE r IS NOT NULL GROUP BY symbol HAVING count(r) >= 2
+""")
+
+
+def tail_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute historical VaR 95, VaR 99 and CVaR 95 per non-benchmark symbol."""
+    return risk.tail_risk_comparison(ret.log_returns(clean(spark, data_dir)),
+                                     instruments(spark, data_dir))
+
+
+TAIL_RISK_COMPARISON_SQL = sql_with(CLEAN_BARS_SQL, """
+r1 AS (SELECT symbol, r, quantile_cont(r, 0.05) OVER (PARTITION BY symbol) AS q5 FROM rets
+       WHERE r IS NOT NULL AND symbol NOT IN (SELECT symbol FROM benchmark))""", body="""
+SELECT symbol, abs(any_value(q5)) AS var_95, abs(quantile_cont(r, 0.01)) AS var_99,
+       abs(avg(CASE WHEN r <= q5 THEN r END)) AS cvar_95 FROM r1 GROUP BY symbol
+""")
+
+
+def approx_var_historical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Historical VaR 95 and 99 from a bounded-memory quantile sketch."""
+    return risk.approx_var_historical(ret.log_returns(clean(spark, data_dir)))
+
+
+def universe_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-line summary of the universe: best, worst, most volatile, mean Sharpe and correlation."""
+    return risk.universe_insights(ret.log_returns(clean(spark, data_dir)), instruments(spark, data_dir))
+
+
+UNIVERSE_INSIGHTS_SQL = sql_with(CLEAN_BARS_SQL, """
+b AS (SELECT trade_date, r AS b FROM rets WHERE r IS NOT NULL AND symbol IN (SELECT symbol FROM benchmark))""",
+                                 """
+per AS (SELECT symbol, count(r) AS n, avg(r) AS m, stddev_samp(r) AS s,
+               CASE WHEN stddev_samp(CASE WHEN b IS NOT NULL THEN r END) * stddev_samp(b) > 0
+                    THEN covar_samp(r, b) / (stddev_samp(CASE WHEN b IS NOT NULL THEN r END) * stddev_samp(b))
+               END AS corr
+        FROM rets LEFT JOIN b USING (trade_date)
+        WHERE r IS NOT NULL AND symbol NOT IN (SELECT symbol FROM benchmark) GROUP BY symbol
+        HAVING count(r) >= 2)""", body="""
+SELECT (SELECT symbol FROM per ORDER BY m DESC, symbol LIMIT 1) AS best_symbol,
+       max(m) * 252 AS best_return,
+       (SELECT symbol FROM per ORDER BY m ASC, symbol LIMIT 1) AS worst_symbol,
+       min(m) * 252 AS worst_return,
+       (SELECT symbol FROM per ORDER BY s DESC, symbol LIMIT 1) AS most_volatile_symbol,
+       max(s) * sqrt(252) AS top_volatility,
+       avg(CASE WHEN s > 0 THEN (m * 252 - 0.053) / (s * sqrt(252)) END) AS mean_sharpe,
+       avg(corr) AS mean_benchmark_corr
+FROM per
+""")
+
+
+def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixty-bin density histogram of each symbol's daily returns."""
+    return risk.return_histogram(ret.log_returns(clean(spark, data_dir)))
+
+
+RETURN_HISTOGRAM_SQL = sql_with(CLEAN_BARS_SQL, """
+r1 AS (SELECT symbol, r FROM rets WHERE r IS NOT NULL)""", """
+st AS (SELECT symbol, min(r) AS lo, max(r) AS hi, count(*) AS n, (max(r) - min(r)) / 60 AS width
+       FROM r1 GROUP BY symbol HAVING min(r) < max(r))""", """
+cnt AS (SELECT symbol, least(floor((r - lo) / width) + 1, 60) AS bin, count(*) AS c
+        FROM r1 JOIN st USING (symbol) GROUP BY ALL)""", body="""
+SELECT st.symbol, CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * width AS bin_lo,
+       lo + b.bin * width AS bin_hi, CAST(coalesce(c, 0) AS BIGINT) AS count,
+       coalesce(c, 0) / (n * width) AS density
+FROM st CROSS JOIN range(1, 61) b(bin) LEFT JOIN cnt ON cnt.symbol = st.symbol AND cnt.bin = b.bin
+""")
+
+
+def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal density fitted to each symbol's returns at 200 even points."""
+    return risk.normal_fit(ret.log_returns(clean(spark, data_dir)))
+
+
+NORMAL_FIT_SQL = sql_with(CLEAN_BARS_SQL, """
+st AS (SELECT symbol, avg(r) AS m, stddev_samp(r) AS s, min(r) AS lo, max(r) AS hi FROM rets
+       WHERE r IS NOT NULL GROUP BY symbol HAVING count(r) >= 2 AND stddev_samp(r) > 0)""", body="""
+SELECT symbol, CAST(p.point AS INTEGER) AS point, lo + p.point * (hi - lo) / 199 AS x,
+       exp(-pow(lo + p.point * (hi - lo) / 199 - m, 2) / (2 * s * s)) / (s * sqrt(2 * pi())) AS density
+FROM st CROSS JOIN range(0, 200) p(point)
+""")
