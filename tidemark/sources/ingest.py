@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import nan_to_null
+from tidemark.sources.schemas import BARS
 
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "published_at"]
 
@@ -109,7 +110,7 @@ def ingest_bars(spark: SparkSession, bars: DataFrame, instruments: DataFrame,
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read a clean table written by :func:`ingest_bars`, in the declared column order."""
-    return spark.read.parquet(clean_path).select(*BAR_COLUMNS)
+    return spark.read.schema(BARS).parquet(clean_path).select(*BAR_COLUMNS)
 
 
 # DuckDB form of the clean bar table, as common table expressions ``decided``
