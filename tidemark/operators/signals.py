@@ -89,9 +89,13 @@ def probability_histogram(used: DataFrame, bins: int = 30) -> DataFrame:
     return equal_width_histogram(used, stats, ["model", "y"], "probability", bins)
 
 
-def walk_forward_splits(bars: DataFrame, k: int = 5) -> DataFrame:
+def walk_forward_splits(bars: DataFrame, k: int = 5, gap: int = 0) -> DataFrame:
     """Expanding-window folds over the distinct sessions: ``(fold, trade_date, role)``.
 
+    With ``gap > 0`` the last ``gap`` sessions before each test block are left
+    out of training, so labels that look ahead past the block start cannot
+    leak test-period prices into the model.
+
     The sessions are a calendar, bounded by the date span, so numbering them in
     one ordered window is cheap however many symbols trade on each.
     """
@@ -102,7 +106,7 @@ def walk_forward_splits(bars: DataFrame, k: int = 5) -> DataFrame:
     folds = pos.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
     start = F.col("n") - (k - F.col("fold") + 1) * F.col("t")
     role = (F.when((F.col("p") >= start) & (F.col("p") < start + F.col("t")), F.lit("test"))
-            .when(F.col("p") < start, F.lit("train")))
+            .when(F.col("p") < start - gap, F.lit("train")))
     return (folds.withColumn("role", role).where(F.col("role").isNotNull())
             .select(F.col("fold").cast("int").alias("fold"), "trade_date", "role"))
 

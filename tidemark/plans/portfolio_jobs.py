@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators import allocation
 from tidemark.operators import portfolio as pf
 from tidemark.operators.returns import log_returns
 from tidemark.plans.common import clean, raw, sql_with
@@ -139,3 +140,21 @@ def price_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """5th, 50th and 95th percentile bands of 500 simulated 60-point price paths per symbol."""
     bars, rets, _ = _inputs(spark, data_dir)
     return pf.price_forecast_bands(bars, rets)
+
+
+def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, the long-only weights within 2–40% with the least volatility."""
+    bars, rets, holdings = _inputs(spark, data_dir)
+    return allocation.min_variance_portfolio(rets, holdings, bars)
+
+
+def max_sharpe_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, the long-only weights within 2–40% with the greatest Sharpe ratio."""
+    bars, rets, holdings = _inputs(spark, data_dir)
+    return allocation.max_sharpe_portfolio(rets, holdings, bars)
+
+
+def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per portfolio, the least volatility at 60 target returns between its members' extremes."""
+    bars, rets, holdings = _inputs(spark, data_dir)
+    return allocation.efficient_frontier(rets, holdings, bars)
