@@ -16,7 +16,7 @@ def _pairs():
         for name, value in vars(mod).items():
             if name.endswith("_SQL") and isinstance(value, str):
                 job = getattr(mod, name[:-4].lower(), None)
-                if callable(job):
+                if callable(job) and job.__module__ == mod.__name__:
                     yield pytest.param(job, value, id=f"{info.name}.{job.__name__}")
 
 

@@ -13,7 +13,7 @@ from tidemark.session import run_dir
 from tidemark.sources import files
 from tidemark.sources.holdings import holdings_snapshot as snapshot
 from tidemark.sources.holdings import holdings_quarantine
-from tidemark.sources.ingest import CLEAN_BARS_SQL, ingest_bars, read_clean
+from tidemark.sources.ingest import CLEAN_BARS_CTE, ingest_bars, read_clean
 
 
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_clean(spark, report.clean_path)
 
 
-BARS_INGEST_SQL = sql_with(CLEAN_BARS_SQL, body="SELECT * FROM clean")
+BARS_INGEST_SQL = sql_with(CLEAN_BARS_CTE, body="SELECT * FROM clean")
 
 
 def bars_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def bars_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                  instruments(spark, data_dir))
 
 
-BARS_REFERENCE_CHECK_SQL = sql_with(CLEAN_BARS_SQL, body="""
+BARS_REFERENCE_CHECK_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, 'unknown_symbol' AS issue, CAST(count(*) AS BIGINT) AS rows FROM bars
 WHERE symbol NOT IN (SELECT symbol FROM instruments) GROUP BY symbol
 UNION ALL
@@ -58,14 +58,14 @@ def holdings_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/snapshot")
 
 
-LATEST_HOLDINGS_SQL = """
+LATEST_HOLDINGS_CTE = """
 lh AS (SELECT portfolio_id, symbol, weight, added_at FROM (
   SELECT portfolio_id, symbol, CASE WHEN isnan(weight) THEN NULL ELSE weight END AS weight, added_at,
          row_number() OVER (PARTITION BY portfolio_id, symbol ORDER BY added_at DESC,
            CASE WHEN isnan(weight) THEN NULL ELSE weight END DESC NULLS LAST) AS rn
   FROM holdings) WHERE rn = 1)"""
 
-HOLDINGS_SNAPSHOT_SQL = sql_with(LATEST_HOLDINGS_SQL, body="""
+HOLDINGS_SNAPSHOT_SQL = sql_with(LATEST_HOLDINGS_CTE, body="""
 SELECT portfolio_id, symbol, weight, added_at, symbol IN (SELECT symbol FROM instruments) AS known_symbol,
        sum(weight) OVER (PARTITION BY portfolio_id) AS weight_sum,
        CAST(count(*) OVER (PARTITION BY portfolio_id) AS BIGINT) AS n_members
@@ -78,7 +78,7 @@ def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.panel_profile(raw(spark, data_dir, "bars"), clean(spark, data_dir))
 
 
-PANEL_PROFILE_SQL = sql_with(CLEAN_BARS_SQL, body="""
+PANEL_PROFILE_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT CAST((SELECT count(*) FROM bars) AS BIGINT) AS raw_rows,
        CAST((SELECT count(*) FROM bars) - (SELECT count(*) FROM (SELECT DISTINCT symbol, trade_date FROM bars))
             AS BIGINT) AS duplicate_key_rows,
@@ -95,7 +95,7 @@ def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
                                  instruments(spark, data_dir))
 
 
-SELECT_UNIVERSE_SQL = sql_with(CLEAN_BARS_SQL, body="""
+SELECT_UNIVERSE_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT * FROM clean WHERE symbol IN (SELECT symbol FROM holdings UNION SELECT symbol FROM benchmark)
 """)
 
@@ -105,7 +105,7 @@ def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.complete_dates(clean(spark, data_dir), raw(spark, data_dir, "holdings"))
 
 
-COMPLETE_DATES_SQL = sql_with(CLEAN_BARS_SQL, """
+COMPLETE_DATES_SQL = sql_with(CLEAN_BARS_CTE, """
 m AS (SELECT DISTINCT portfolio_id, symbol FROM holdings WHERE symbol IN (SELECT symbol FROM clean))""", """
 sz AS (SELECT portfolio_id, count(*) AS n_members FROM m GROUP BY portfolio_id)""", body="""
 SELECT portfolio_id, trade_date, CAST(any_value(n_members) AS BIGINT) AS n_members
@@ -119,7 +119,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.trading_calendar(clean(spark, data_dir))
 
 
-TRADING_CALENDAR_SQL = sql_with(CLEAN_BARS_SQL, """
+TRADING_CALENDAR_SQL = sql_with(CLEAN_BARS_CTE, """
 days AS (SELECT CAST(d AS DATE) AS trade_date FROM
          range((SELECT min(trade_date) FROM clean), (SELECT max(trade_date) FROM clean) + INTERVAL 1 DAY,
                INTERVAL 1 DAY) t(d))""", body="""

@@ -8,8 +8,8 @@ from tidemark.operators import allocation
 from tidemark.operators import portfolio as pf
 from tidemark.operators.returns import log_returns
 from tidemark.plans.common import clean, raw, sql_with
-from tidemark.plans.data_jobs import LATEST_HOLDINGS_SQL
-from tidemark.sources.ingest import CLEAN_BARS_SQL
+from tidemark.plans.data_jobs import LATEST_HOLDINGS_CTE
+from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
 def _inputs(spark, data_dir):
@@ -36,7 +36,7 @@ def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.portfolio_performance(bars, rets, holdings)
 
 
-PORTFOLIO_PERFORMANCE_SQL = sql_with(CLEAN_BARS_SQL, LATEST_HOLDINGS_SQL, _weights_sql("clean"), body="""
+PORTFOLIO_PERFORMANCE_SQL = sql_with(CLEAN_BARS_CTE, LATEST_HOLDINGS_CTE, _weights_sql("clean"), body="""
 SELECT portfolio_id, CAST(count(*) AS BIGINT) AS n_days, avg(ret) * 252 AS exp_return,
        stddev_samp(ret) * sqrt(252) AS volatility,
        CASE WHEN stddev_samp(ret) <> 0 THEN (avg(ret) * 252 - 0.053) / (stddev_samp(ret) * sqrt(252)) END AS sharpe
@@ -50,7 +50,7 @@ def portfolio_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.portfolio_var(rets, holdings)
 
 
-PORTFOLIO_VAR_SQL = sql_with(CLEAN_BARS_SQL, LATEST_HOLDINGS_SQL,
+PORTFOLIO_VAR_SQL = sql_with(CLEAN_BARS_CTE, LATEST_HOLDINGS_CTE,
                              _weights_sql("(SELECT symbol FROM rets WHERE r IS NOT NULL)"), """
 dq AS (SELECT *, quantile_cont(ret, 0.05) OVER (PARTITION BY portfolio_id) AS v FROM daily)""", body="""
 SELECT portfolio_id, CAST(count(*) AS BIGINT) AS n_days, any_value(v) AS var_95,
@@ -58,7 +58,7 @@ SELECT portfolio_id, CAST(count(*) AS BIGINT) AS n_days, any_value(v) AS var_95,
 FROM dq GROUP BY portfolio_id
 """)
 
-PAIRS_SQL = """
+PAIRS_CTE = """
 r1 AS (SELECT symbol, trade_date, r FROM rets WHERE r IS NOT NULL),
 mem AS (SELECT DISTINCT portfolio_id, symbol FROM holdings WHERE symbol IN (SELECT symbol FROM r1)),
 pairs AS (SELECT a.portfolio_id, a.symbol AS symbol_a, b.symbol AS symbol_b FROM mem a JOIN mem b
@@ -78,7 +78,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.correlation_matrix(rets, holdings)
 
 
-CORRELATION_MATRIX_SQL = sql_with(CLEAN_BARS_SQL, PAIRS_SQL, body="""
+CORRELATION_MATRIX_SQL = sql_with(CLEAN_BARS_CTE, PAIRS_CTE, body="""
 SELECT portfolio_id, symbol_a, symbol_b, corr, CAST(coalesce(n, 0) AS BIGINT) AS n
 FROM pairs LEFT JOIN ps USING (symbol_a, symbol_b)
 """)
@@ -90,12 +90,12 @@ def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.covariance_matrix(rets, holdings)
 
 
-COVARIANCE_MATRIX_SQL = sql_with(CLEAN_BARS_SQL, PAIRS_SQL, body="""
+COVARIANCE_MATRIX_SQL = sql_with(CLEAN_BARS_CTE, PAIRS_CTE, body="""
 SELECT portfolio_id, symbol_a, symbol_b, covariance, mean_a, mean_b, CAST(coalesce(n, 0) AS BIGINT) AS n
 FROM pairs LEFT JOIN ps USING (symbol_a, symbol_b)
 """)
 
-ROLL_PAIRS_SQL = """
+ROLL_PAIRS_CTE = """
 r1 AS (SELECT symbol, trade_date, r FROM rets WHERE r IS NOT NULL),
 mem AS (SELECT DISTINCT portfolio_id, symbol FROM holdings WHERE symbol IN (SELECT symbol FROM r1)),
 up AS (SELECT DISTINCT a.symbol AS symbol_a, b.symbol AS symbol_b FROM mem a JOIN mem b
@@ -115,7 +115,7 @@ def rolling_pair_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.rolling_pair_corr(rets, holdings)
 
 
-ROLLING_PAIR_CORR_SQL = sql_with(CLEAN_BARS_SQL, ROLL_PAIRS_SQL, body="SELECT * FROM rc")
+ROLLING_PAIR_CORR_SQL = sql_with(CLEAN_BARS_CTE, ROLL_PAIRS_CTE, body="SELECT * FROM rc")
 
 
 def high_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def high_corr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.high_corr_pairs(pf.rolling_pair_corr(rets, holdings))
 
 
-HIGH_CORR_PAIRS_SQL = sql_with(CLEAN_BARS_SQL, ROLL_PAIRS_SQL, body="""
+HIGH_CORR_PAIRS_SQL = sql_with(CLEAN_BARS_CTE, ROLL_PAIRS_CTE, body="""
 SELECT * FROM rc WHERE abs(corr60) > 0.8 ORDER BY trade_date DESC, symbol_a, symbol_b
 """)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import returns as ret
 from tidemark.operators import risk
 from tidemark.plans.common import clean, instruments, sql_with
-from tidemark.sources.ingest import CLEAN_BARS_SQL
+from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.log_returns(clean(spark, data_dir))
 
 
-LOG_RETURNS_SQL = sql_with(CLEAN_BARS_SQL, body="""
+LOG_RETURNS_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, trade_date, r FROM rets WHERE r IS NOT NULL
 """)
 
@@ -25,7 +25,7 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_report(clean(spark, data_dir), instruments(spark, data_dir))
 
 
-RISK_REPORT_SQL = sql_with(CLEAN_BARS_SQL, """
+RISK_REPORT_SQL = sql_with(CLEAN_BARS_CTE, """
 dd AS (
   SELECT symbol, min(close / peak - 1) AS max_drawdown FROM (
     SELECT symbol, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date
@@ -69,7 +69,7 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.kpi_snapshot(clean(spark, data_dir), instruments(spark, data_dir))
 
 
-KPI_SNAPSHOT_SQL = sql_with(CLEAN_BARS_SQL, DD_CTE, """
+KPI_SNAPSHOT_SQL = sql_with(CLEAN_BARS_CTE, DD_CTE, """
 bt AS (SELECT 100 * (arg_max(close, trade_date) / arg_min(close, trade_date) - 1) AS benchmark_return_pct
        FROM clean WHERE symbol IN (SELECT symbol FROM benchmark))""", """
 k AS (SELECT symbol, count(r) AS n,
@@ -88,7 +88,7 @@ def total_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.total_return(clean(spark, data_dir), instruments(spark, data_dir))
 
 
-TOTAL_RETURN_SQL = sql_with(CLEAN_BARS_SQL, """
+TOTAL_RETURN_SQL = sql_with(CLEAN_BARS_CTE, """
 e AS (SELECT symbol, min(trade_date) AS d0, max(trade_date) AS d1,
              arg_min(close, trade_date) AS c0, arg_max(close, trade_date) AS c1 FROM clean GROUP BY symbol)""",
                             """
@@ -103,7 +103,7 @@ def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.drawdown_series(clean(spark, data_dir))
 
 
-DRAWDOWN_SERIES_SQL = sql_with(CLEAN_BARS_SQL, body="""
+DRAWDOWN_SERIES_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, trade_date, (close - peak) / peak AS drawdown FROM (
   SELECT symbol, trade_date, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM clean)
@@ -115,7 +115,7 @@ def cumulative_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.cumulative_returns(clean(spark, data_dir))
 
 
-CUMULATIVE_RETURNS_SQL = sql_with(CLEAN_BARS_SQL, body="""
+CUMULATIVE_RETURNS_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, trade_date, product(1 + r) OVER (PARTITION BY symbol ORDER BY trade_date
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS cumulative_return
 FROM rets WHERE r IS NOT NULL
@@ -127,7 +127,7 @@ def normalized_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.normalized_prices(clean(spark, data_dir))
 
 
-NORMALIZED_PRICES_SQL = sql_with(CLEAN_BARS_SQL, body="""
+NORMALIZED_PRICES_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, trade_date, close / first_value(close) OVER (PARTITION BY symbol ORDER BY trade_date)
        AS normalized FROM clean
 """)
@@ -138,7 +138,7 @@ def calmar(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.calmar(clean(spark, data_dir))
 
 
-CALMAR_SQL = sql_with(CLEAN_BARS_SQL, DD_CTE, body="""
+CALMAR_SQL = sql_with(CLEAN_BARS_CTE, DD_CTE, body="""
 SELECT symbol, CASE WHEN min(dd) <> 0 THEN avg(r) * 252 / abs(min(dd)) END AS calmar, min(dd) AS max_drawdown
 FROM ddr GROUP BY symbol HAVING count(r) >= 1
 """)
@@ -149,7 +149,7 @@ def var_parametric(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.var_parametric(ret.log_returns(clean(spark, data_dir)))
 
 
-VAR_PARAMETRIC_SQL = sql_with(CLEAN_BARS_SQL, body="""
+VAR_PARAMETRIC_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, avg(r) - 1.6448536269514729 * stddev_samp(r) AS var_95,
        avg(r) - 2.3263478740408408 * stddev_samp(r) AS var_99
 FROM rets WHERE r IS NOT NULL GROUP BY symbol HAVING count(r) >= 2
@@ -162,7 +162,7 @@ def tail_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                                      instruments(spark, data_dir))
 
 
-TAIL_RISK_COMPARISON_SQL = sql_with(CLEAN_BARS_SQL, """
+TAIL_RISK_COMPARISON_SQL = sql_with(CLEAN_BARS_CTE, """
 r1 AS (SELECT symbol, r, quantile_cont(r, 0.05) OVER (PARTITION BY symbol) AS q5 FROM rets
        WHERE r IS NOT NULL AND symbol NOT IN (SELECT symbol FROM benchmark))""", body="""
 SELECT symbol, abs(any_value(q5)) AS var_95, abs(quantile_cont(r, 0.01)) AS var_99,
@@ -180,7 +180,7 @@ def universe_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.universe_insights(ret.log_returns(clean(spark, data_dir)), instruments(spark, data_dir))
 
 
-UNIVERSE_INSIGHTS_SQL = sql_with(CLEAN_BARS_SQL, """
+UNIVERSE_INSIGHTS_SQL = sql_with(CLEAN_BARS_CTE, """
 b AS (SELECT trade_date, r AS b FROM rets WHERE r IS NOT NULL AND symbol IN (SELECT symbol FROM benchmark))""",
                                  """
 per AS (SELECT symbol, count(r) AS n, avg(r) AS m, stddev_samp(r) AS s,
@@ -207,7 +207,7 @@ def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.return_histogram(ret.log_returns(clean(spark, data_dir)))
 
 
-RETURN_HISTOGRAM_SQL = sql_with(CLEAN_BARS_SQL, """
+RETURN_HISTOGRAM_SQL = sql_with(CLEAN_BARS_CTE, """
 r1 AS (SELECT symbol, r FROM rets WHERE r IS NOT NULL)""", """
 st AS (SELECT symbol, min(r) AS lo, max(r) AS hi, count(*) AS n, (max(r) - min(r)) / 60 AS width
        FROM r1 GROUP BY symbol HAVING min(r) < max(r))""", """
@@ -225,7 +225,7 @@ def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.normal_fit(ret.log_returns(clean(spark, data_dir)))
 
 
-NORMAL_FIT_SQL = sql_with(CLEAN_BARS_SQL, """
+NORMAL_FIT_SQL = sql_with(CLEAN_BARS_CTE, """
 st AS (SELECT symbol, avg(r) AS m, stddev_samp(r) AS s, min(r) AS lo, max(r) AS hi FROM rets
        WHERE r IS NOT NULL GROUP BY symbol HAVING count(r) >= 2 AND stddev_samp(r) > 0)""", body="""
 SELECT symbol, CAST(p.point AS INTEGER) AS point, lo + p.point * (hi - lo) / 199 AS x,

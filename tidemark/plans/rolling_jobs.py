@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import returns as ret
 from tidemark.operators import rolling as ro
 from tidemark.plans.common import clean, instruments, sql_with
-from tidemark.sources.ingest import CLEAN_BARS_SQL
+from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
 def _returns(spark, data_dir):
@@ -37,7 +37,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.rolling_volatility(_returns(spark, data_dir)).select("symbol", "trade_date", "vol21")
 
 
-ROLLING_VOLATILITY_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, VOL21_CTE,
+ROLLING_VOLATILITY_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, VOL21_CTE,
                                   body="SELECT symbol, trade_date, vol21 FROM v")
 
 
@@ -53,7 +53,7 @@ s30 AS (SELECT symbol, trade_date,
                CASE WHEN n = 30 AND sd > 0 THEN (m * 252 - 0.053) / (sd * sqrt(252)) END AS sharpe30
         FROM s)"""
 
-ROLLING_SHARPE_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, SHARPE30_CTE,
+ROLLING_SHARPE_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, SHARPE30_CTE,
                               body="SELECT symbol, trade_date, sharpe30 FROM s30")
 
 
@@ -62,7 +62,7 @@ def sharpe_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.sharpe_rank(ro.rolling_sharpe(_returns(spark, data_dir)), instruments(spark, data_dir))
 
 
-SHARPE_RANK_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, SHARPE30_CTE, body="""
+SHARPE_RANK_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, SHARPE30_CTE, body="""
 SELECT trade_date, symbol, sharpe30,
        CAST(rank() OVER (PARTITION BY trade_date ORDER BY sharpe30 DESC) AS INTEGER) AS rank
 FROM s30 WHERE sharpe30 IS NOT NULL AND symbol NOT IN (SELECT symbol FROM benchmark)
@@ -74,7 +74,7 @@ def high_volatility_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.high_volatility_flag(_returns(spark, data_dir))
 
 
-HIGH_VOLATILITY_FLAG_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, VOL21_CTE, body="""
+HIGH_VOLATILITY_FLAG_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, VOL21_CTE, body="""
 SELECT symbol, trade_date, vol21, q75, coalesce(vol21 > q75, false) AS high_vol FROM vq
 """)
 
@@ -85,7 +85,7 @@ def volatility_regime(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "trade_date", "vol21", "regime")
 
 
-VOLATILITY_REGIME_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, VOL21_CTE,
+VOLATILITY_REGIME_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, VOL21_CTE,
                                  body="SELECT symbol, trade_date, vol21, regime FROM reg")
 
 
@@ -94,7 +94,7 @@ def regime_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.regime_stats(ro.volatility_regime(_returns(spark, data_dir)))
 
 
-REGIME_STATS_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, VOL21_CTE, body="""
+REGIME_STATS_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, VOL21_CTE, body="""
 SELECT symbol, regime, avg(r) AS mean_return, stddev_samp(r) AS volatility,
        CAST(count(r) AS BIGINT) AS days FROM reg GROUP BY symbol, regime
 """)
@@ -105,7 +105,7 @@ def regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.regime_distribution(ro.volatility_regime(_returns(spark, data_dir)))
 
 
-REGIME_DISTRIBUTION_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, VOL21_CTE, body="""
+REGIME_DISTRIBUTION_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, VOL21_CTE, body="""
 SELECT symbol, regime, days, days / sum(days) OVER (PARTITION BY symbol) AS share FROM (
   SELECT symbol, regime, CAST(count(*) AS BIGINT) AS days FROM reg GROUP BY symbol, regime)
 """)
@@ -116,7 +116,7 @@ def trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.trend_regime(_returns(spark, data_dir))
 
 
-TREND_REGIME_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, f"""
+TREND_REGIME_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, f"""
 t AS (SELECT symbol, trade_date,
              CASE WHEN count(r) OVER {_win(5)} = 5 THEN sum(r) OVER {_win(5)} END AS sum5 FROM r1)""",
                             body="""
@@ -131,7 +131,7 @@ def rolling_benchmark_corr(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.rolling_benchmark_corr(_returns(spark, data_dir), instruments(spark, data_dir))
 
 
-ROLLING_BENCHMARK_CORR_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, """
+ROLLING_BENCHMARK_CORR_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, """
 b AS (SELECT trade_date, r AS b FROM r1 WHERE symbol IN (SELECT symbol FROM benchmark))""", f"""
 a AS (SELECT symbol, trade_date, r, b FROM r1 JOIN b USING (trade_date)
       WHERE symbol NOT IN (SELECT symbol FROM benchmark))""", f"""
@@ -152,7 +152,7 @@ zw AS (SELECT symbol, trade_date, r, count(r) OVER {_win(20)} AS n, avg(r) OVER
               stddev_samp(r) OVER {_win(20)} AS sd FROM r1),
 z AS (SELECT symbol, trade_date, r, CASE WHEN sd > 0 THEN (r - m) / sd END AS z FROM zw WHERE n = 20)"""
 
-ROLLING_ZSCORE_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, Z_CTE, body="SELECT symbol, trade_date, r, z FROM z")
+ROLLING_ZSCORE_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, Z_CTE, body="SELECT symbol, trade_date, r, z FROM z")
 
 
 def outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def outlier_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.outlier_dates(ro.rolling_zscore(_returns(spark, data_dir)))
 
 
-OUTLIER_DATES_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, Z_CTE, body="""
+OUTLIER_DATES_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, Z_CTE, body="""
 SELECT trade_date, symbol, z, abs(z) > 3 AS is_outlier FROM z
 WHERE z IS NOT NULL AND trade_date IN (SELECT trade_date FROM z WHERE abs(z) > 3)
 """)
@@ -171,7 +171,7 @@ def top_outlier_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.top_outlier_events(ro.rolling_zscore(_returns(spark, data_dir)))
 
 
-TOP_OUTLIER_EVENTS_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, Z_CTE, body="""
+TOP_OUTLIER_EVENTS_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, Z_CTE, body="""
 SELECT CAST(row_number() OVER (ORDER BY abs(z3) DESC, trade_date, symbol) AS INTEGER) AS position,
        trade_date, symbol, z3, return_pct FROM (
   SELECT trade_date, symbol, round(z, 3) AS z3, round(100 * r, 3) AS return_pct FROM z
@@ -184,7 +184,7 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.monthly_summary(clean(spark, data_dir))
 
 
-MONTHLY_SUMMARY_SQL = sql_with(CLEAN_BARS_SQL, body="""
+MONTHLY_SUMMARY_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, last_day(trade_date) AS month_end, avg(r) AS avg_return, sum(r) AS total_return,
        stddev_samp(r) AS volatility, CAST(count(r) AS BIGINT) AS trading_days,
        min(close) AS period_low, max(close) AS period_high
@@ -197,7 +197,7 @@ def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.monthly_pivot(_returns(spark, data_dir))
 
 
-MONTHLY_PIVOT_SQL = sql_with(CLEAN_BARS_SQL, R_ONLY, body="SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, " + ", ".join(
+MONTHLY_PIVOT_SQL = sql_with(CLEAN_BARS_CTE, R_ONLY, body="SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, " + ", ".join(
     f"100 * sum(CASE WHEN month(trade_date) = {i + 1} THEN r END) AS {m}" for i, m in enumerate(ro.MONTHS))
     + " FROM r1 GROUP BY symbol, year(trade_date)")
 
@@ -216,7 +216,7 @@ pnl AS (SELECT symbol, trade_date, shares, shares * (close - prev) AS daily_pnl,
                sum(shares * (close - prev)) OVER (PARTITION BY symbol ORDER BY trade_date
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_pnl FROM p0)"""
 
-DAILY_PNL_SQL = sql_with(CLEAN_BARS_SQL, PNL_CTE, body="SELECT * FROM pnl")
+DAILY_PNL_SQL = sql_with(CLEAN_BARS_CTE, PNL_CTE, body="SELECT * FROM pnl")
 
 
 def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +224,7 @@ def pnl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return ro.pnl_attribution(ro.daily_pnl(clean(spark, data_dir), instruments(spark, data_dir)))
 
 
-PNL_ATTRIBUTION_SQL = sql_with(CLEAN_BARS_SQL, PNL_CTE, body="""
+PNL_ATTRIBUTION_SQL = sql_with(CLEAN_BARS_CTE, PNL_CTE, body="""
 SELECT symbol, arg_max(cum_pnl, trade_date) AS total_pnl, max(cum_pnl) AS peak_pnl,
        min(cum_pnl) AS worst_pnl, CAST(count_if(daily_pnl > 0) AS BIGINT) AS win_days,
        CAST(count_if(daily_pnl < 0) AS BIGINT) AS loss_days, max(daily_pnl) AS best_day,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import signals as sg
 from tidemark.plans.common import clean, instruments, raw, sql_with
-from tidemark.sources.ingest import CLEAN_BARS_SQL
+from tidemark.sources.ingest import CLEAN_BARS_CTE
 from tidemark.sources.scores import latest_scores
 
 
@@ -18,7 +18,7 @@ def _used(spark, data_dir):
     return sg.used_scores(_latest(spark, data_dir), clean(spark, data_dir))
 
 
-LATEST_SCORES_SQL = """
+LATEST_SCORES_CTE = """
 sc AS (SELECT model, symbol, trade_date, probability FROM (
   SELECT model, symbol, trade_date,
          CASE WHEN isnan(probability) THEN NULL ELSE probability END AS probability,
@@ -26,7 +26,7 @@ sc AS (SELECT model, symbol, trade_date, probability FROM (
            CASE WHEN isnan(probability) THEN NULL ELSE probability END DESC NULLS LAST) AS rn
   FROM signal_scores) WHERE rn = 1)"""
 
-USED_SQL = """
+USED_CTE = """
 lab AS (SELECT symbol, trade_date,
                CASE WHEN lead(close, 5) OVER w > close THEN 1 ELSE 0 END AS y,
                lead(close, 5) OVER w IS NOT NULL AS known
@@ -34,7 +34,7 @@ lab AS (SELECT symbol, trade_date,
 used AS (SELECT model, symbol, trade_date, probability, y FROM sc JOIN lab USING (symbol, trade_date)
          WHERE known AND probability >= 0 AND probability <= 1)"""
 
-SPLITS_SQL = """
+SPLITS_CTE = """
 dts AS (SELECT trade_date, row_number() OVER (ORDER BY trade_date) - 1 AS p,
                count(*) OVER () AS n FROM (SELECT DISTINCT trade_date FROM clean)),
 fs AS (SELECT trade_date, p, n, n // 6 AS t, f.fold FROM dts, range(1, 6) f(fold)),
@@ -50,7 +50,7 @@ def trading_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.trading_signal(_latest(spark, data_dir))
 
 
-TRADING_SIGNAL_SQL = sql_with(LATEST_SCORES_SQL, body="""
+TRADING_SIGNAL_SQL = sql_with(LATEST_SCORES_CTE, body="""
 SELECT model, symbol, trade_date, probability,
        CAST(CASE WHEN probability > 0.6 AND probability <= 1 THEN 1 ELSE 0 END AS INTEGER) AS signal
 FROM sc
@@ -67,7 +67,7 @@ g AS (SELECT model, probability, sum(y) AS pos, sum(1 - y) AS neg FROM used GROU
 c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model ORDER BY probability
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)"""
 
-ROC_AUC_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, USED_SQL, AUC_CTE, body="""
+ROC_AUC_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, USED_CTE, AUC_CTE, body="""
 SELECT model, CASE WHEN sum(pos) > 0 AND sum(neg) > 0
                    THEN sum(pos * (below + neg / 2.0)) / (sum(pos)::DOUBLE * sum(neg)) END AS auc,
        CAST(sum(pos) AS BIGINT) AS n_pos, CAST(sum(neg) AS BIGINT) AS n_neg
@@ -80,7 +80,7 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.roc_curve(_used(spark, data_dir))
 
 
-ROC_CURVE_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, USED_SQL, """
+ROC_CURVE_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, USED_CTE, """
 g AS (SELECT model, probability, sum(y) AS pos, sum(1 - y) AS neg FROM used GROUP BY model, probability),
 t AS (SELECT model, sum(pos) AS p, sum(neg) AS n FROM g GROUP BY model HAVING sum(pos) > 0 AND sum(neg) > 0),
 pts AS (
@@ -98,7 +98,7 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.score_calibration(_used(spark, data_dir))
 
 
-SCORE_CALIBRATION_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, USED_SQL, body="""
+SCORE_CALIBRATION_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, USED_CTE, body="""
 SELECT model, CAST(least(floor(probability * 10), 9) AS INTEGER) AS bucket, CAST(count(*) AS BIGINT) AS n,
        avg(probability) AS mean_probability, avg(y) AS up_rate
 FROM used GROUP BY model, least(floor(probability * 10), 9)
@@ -110,7 +110,7 @@ def probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.probability_histogram(_used(spark, data_dir))
 
 
-PROBABILITY_HISTOGRAM_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, USED_SQL, """
+PROBABILITY_HISTOGRAM_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, USED_CTE, """
 st AS (SELECT model, y, min(probability) AS lo, max(probability) AS hi, count(*) AS n,
               (max(probability) - min(probability)) / 30 AS width
        FROM used GROUP BY model, y HAVING min(probability) < max(probability))""", """
@@ -129,7 +129,7 @@ def walk_forward_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.walk_forward_splits(clean(spark, data_dir))
 
 
-WALK_FORWARD_SPLITS_SQL = sql_with(CLEAN_BARS_SQL, SPLITS_SQL,
+WALK_FORWARD_SPLITS_SQL = sql_with(CLEAN_BARS_CTE, SPLITS_CTE,
                                    body="SELECT * FROM splits WHERE role IS NOT NULL")
 
 
@@ -139,7 +139,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.class_weights(bars, instruments(spark, data_dir), sg.walk_forward_splits(bars))
 
 
-CLASS_WEIGHTS_SQL = sql_with(CLEAN_BARS_SQL, SPLITS_SQL, """
+CLASS_WEIGHTS_SQL = sql_with(CLEAN_BARS_CTE, SPLITS_CTE, """
 lab AS (SELECT symbol, trade_date, CAST(coalesce(lead(close, 5) OVER (PARTITION BY symbol ORDER BY trade_date)
                > close, false) AS INTEGER) AS target FROM clean
         WHERE symbol NOT IN (SELECT symbol FROM benchmark))""", """
@@ -155,7 +155,7 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.fold_metrics(sg.used_scores(_latest(spark, data_dir), bars), sg.walk_forward_splits(bars))
 
 
-FOLD_METRICS_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, USED_SQL, SPLITS_SQL, """
+FOLD_METRICS_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, USED_CTE, SPLITS_CTE, """
 tu AS (SELECT u.*, s.fold FROM used u JOIN splits s USING (trade_date) WHERE s.role = 'test')""", """
 g AS (SELECT model, fold, probability, sum(y) AS pos, sum(1 - y) AS neg FROM tu GROUP BY ALL)""", """
 c AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model, fold ORDER BY probability
@@ -169,7 +169,7 @@ FROM tu JOIN a USING (model, fold) GROUP BY model, fold, a.auc
 """)
 
 
-SCORED_SQL = """
+SCORED_CTE = """
 rr AS (SELECT symbol, trade_date, coalesce(r, 0) AS r FROM rets),
 sb AS (SELECT model, symbol, trade_date,
               CASE WHEN probability > 0.6 AND probability <= 1 THEN 1 ELSE 0 END AS s, r
@@ -183,7 +183,7 @@ def equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.equity_curves(_latest(spark, data_dir), clean(spark, data_dir))
 
 
-EQUITY_CURVES_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, SCORED_SQL, body="""
+EQUITY_CURVES_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, SCORED_CTE, body="""
 SELECT model, symbol, trade_date, CAST(s AS INTEGER) AS signal,
        product(1 + coalesce(x, 0)) OVER w AS strategy_equity, product(1 + r) OVER w AS buy_hold_equity
 FROM sx WINDOW w AS (PARTITION BY model, symbol ORDER BY trade_date
@@ -196,7 +196,7 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sg.strategy_backtest(_latest(spark, data_dir), clean(spark, data_dir))
 
 
-STRATEGY_BACKTEST_SQL = sql_with(CLEAN_BARS_SQL, LATEST_SCORES_SQL, SCORED_SQL, body="""
+STRATEGY_BACKTEST_SQL = sql_with(CLEAN_BARS_CTE, LATEST_SCORES_CTE, SCORED_CTE, body="""
 SELECT model, symbol, coalesce(sum(abs(s - prev_s)) / 2.0, 0.0) AS trades,
        count_if(x > 0) / count(*) AS win_rate,
        CASE WHEN stddev_samp(x) <> 0 THEN avg(x) / stddev_samp(x) * sqrt(252) END AS sharpe,

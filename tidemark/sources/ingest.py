@@ -115,7 +115,7 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
 
 # DuckDB form of the clean bar table, as common table expressions ``decided``
 # and ``clean`` over the raw views ``bars`` and ``instruments``.
-CLEAN_BARS_SQL = """
+CLEAN_BARS_CTE = """
 decided AS (
   SELECT symbol, trade_date, open, high, low, close, volume, published_at FROM (
     SELECT symbol, trade_date,

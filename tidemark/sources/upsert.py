@@ -52,7 +52,9 @@ class BarTable:
         return f"{self.root}/decided"
 
     def _decided(self) -> DataFrame | None:
-        if not _exists(self.spark, f"{self.decided_path}/_SUCCESS"):
+        # Dynamic partition overwrite leaves no _SUCCESS at the table root; the
+        # folder appears only once its first partitions are committed.
+        if not _exists(self.spark, self.decided_path):
             return None
         return self.spark.read.schema(BARS).parquet(self.decided_path).select(*DECIDED_COLUMNS)
 
@@ -97,7 +99,7 @@ class BarTable:
         path = f"{self.root}/commits"
         if not _exists(self.spark, path):
             return None
-        row = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).agg(
+        row = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(path).agg(
             F.max("last_published_at")).first()
         return row[0]
 
