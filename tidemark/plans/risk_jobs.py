@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators import returns as ret
 from tidemark.operators import risk
 from tidemark.plans.common import clean, instruments, sql_with
+from tidemark.session import run_dir
+from tidemark.sources.files import write_csv
 from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
@@ -21,8 +23,15 @@ SELECT symbol, trade_date, r FROM rets WHERE r IS NOT NULL
 
 
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve risk metrics per non-benchmark symbol against the benchmark."""
-    return risk.risk_report(clean(spark, data_dir), instruments(spark, data_dir))
+    """Twelve risk metrics per non-benchmark symbol against the benchmark, written as CSV.
+
+    The report is written with a header (overwriting) and returned, read back
+    with its own schema.
+    """
+    report = risk.risk_report(clean(spark, data_dir), instruments(spark, data_dir))
+    path = f"{run_dir(spark, 'risk-report')}/report"
+    write_csv(report, path)
+    return spark.read.schema(report.schema).option("header", True).csv(path)
 
 
 RISK_REPORT_SQL = sql_with(CLEAN_BARS_CTE, """
