@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.prefix import running_sums
 from tidemark.functions.windows import running
 from tidemark.operators.indicators import direction_label
 from tidemark.operators.returns import with_log_returns, without_benchmark
@@ -37,13 +38,16 @@ def used_scores(latest: DataFrame, bars: DataFrame, horizon: int = 5) -> DataFra
 def _auc_parts(used: DataFrame, keys: list[str]) -> DataFrame:
     g = used.groupBy(*keys, "probability").agg(F.sum("y").alias("pos"),
                                                F.sum(1 - F.col("y")).alias("neg"))
-    below = F.sum("neg").over(Window.partitionBy(*keys).orderBy("probability")
-                              .rowsBetween(Window.unboundedPreceding, -1))
-    return g.withColumn("below", F.coalesce(below, F.lit(0)))
+    parts = running_sums(g, keys, "probability", ["neg"], inclusive=False)
+    return parts.withColumnRenamed("neg_run", "below")
 
 
 def auc(used: DataFrame, keys: list[str]) -> DataFrame:
-    """ROC AUC per key with ties counted one half; null unless both classes occur."""
+    """ROC AUC per key with ties counted one half; null unless both classes occur.
+
+    Scores are grouped by value first, so the running count of lower-scored
+    negatives runs over distinct values, computed in bounded buckets.
+    """
     parts = _auc_parts(used, keys)
     g = parts.groupBy(*keys).agg(
         F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("_u"),
@@ -56,20 +60,16 @@ def auc(used: DataFrame, keys: list[str]) -> DataFrame:
 def roc_curve(used: DataFrame) -> DataFrame:
     """ROC points per model by falling threshold, from (0, 0); collinear points kept."""
     g = used.groupBy("model", "probability").agg(F.sum("y").alias("pos"),
-                                                 F.sum(1 - F.col("y")).alias("neg"))
-    w = Window.partitionBy("model").orderBy(F.desc("probability"))
-    tot = Window.partitionBy("model")
-    pts = g.select("model", F.row_number().over(w).cast("int").alias("point"),
-                   F.col("probability").alias("threshold"),
-                   (F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                    / F.sum("neg").over(tot)).alias("fpr"),
-                   (F.sum("pos").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                    / F.sum("pos").over(tot)).alias("tpr"),
-                   F.sum("pos").over(tot).alias("_p"), F.sum("neg").over(tot).alias("_n"))
-    pts = pts.where((F.col("_p") > 0) & (F.col("_n") > 0)).drop("_p", "_n")
-    origin = pts.select("model").distinct().select(
-        "model", F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+                                                 F.sum(1 - F.col("y")).alias("neg"),
+                                                 F.lit(1).alias("one"))
+    tot = g.groupBy("model").agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    tot = tot.where((F.col("_p") > 0) & (F.col("_n") > 0))
+    run = running_sums(g, ["model"], "probability", ["pos", "neg", "one"], descending=True)
+    pts = run.join(tot, "model").select(
+        "model", F.col("one_run").cast("int").alias("point"), F.col("probability").alias("threshold"),
+        (F.col("neg_run") / F.col("_n")).alias("fpr"), (F.col("pos_run") / F.col("_p")).alias("tpr"))
+    origin = tot.select("model", F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
+                        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
     return pts.unionByName(origin)
 
 
