@@ -67,3 +67,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def cpu_partitions(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy grouped Python work.
+
+    Adaptive execution merges small shuffle partitions by bytes, which would
+    pack many small but expensive groups (one symbol's forest, one portfolio's
+    optimisation) into a few tasks. A repartition to an explicit count keeps
+    one task per core at least; it still hashes by the group key, so the
+    grouping that follows needs no further shuffle.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
