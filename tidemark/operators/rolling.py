@@ -116,11 +116,16 @@ def rolling_zscore(returns: DataFrame, n: int = 20) -> DataFrame:
 
 
 def outlier_dates(zscores: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Every symbol's z on the sessions where any symbol's |z| exceeds ``threshold``."""
+    """Every symbol's z on the sessions where any symbol's |z| exceeds ``threshold``.
+
+    The outlier sessions are found by a distinct over the few flagged rows (at
+    most one row per session) and matched back with a semi-join, so the
+    z-scores stay where they are instead of being shuffled by date.
+    """
     z = zscores.where(F.col("z").isNotNull())
     flag = F.abs("z") > threshold
-    any_out = F.max(flag.cast("int")).over(Window.partitionBy("trade_date"))
-    return (z.withColumn("_any", any_out).where(F.col("_any") == 1)
+    dates = z.where(flag).select("trade_date").distinct()
+    return (z.join(dates, "trade_date", "left_semi")
             .select("trade_date", "symbol", "z", flag.alias("is_outlier")))
 
 

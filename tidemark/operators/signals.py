@@ -145,13 +145,25 @@ def scored_returns(latest: DataFrame, bars: DataFrame, threshold: float = 0.60)
             .withColumn("x", F.col("prev_s") * F.col("r")))
 
 
-def equity_curves(latest: DataFrame, bars: DataFrame, threshold: float = 0.60) -> DataFrame:
-    """Running strategy and buy-and-hold equity per model, symbol and scored bar."""
+def _growth(x, w, compounding: str):
+    """Running growth of 1 over the frame: ``Π(1 + x)``, or ``exp(Σx)`` for log returns."""
+    if compounding == "log":
+        return F.exp(F.sum(x).over(w))
+    return F.product(1 + x).over(w)
+
+
+def equity_curves(latest: DataFrame, bars: DataFrame, threshold: float = 0.60,
+                  compounding: str = "simple") -> DataFrame:
+    """Running strategy and buy-and-hold equity per model, symbol and scored bar.
+
+    Daily log returns are compounded as if simple by default;
+    ``compounding="log"`` gives the exact growth ``exp(Σr)`` instead.
+    """
     df = scored_returns(latest, bars, threshold)
     w = running(["model", "symbol"])
     return df.select("model", "symbol", "trade_date", F.col("s").cast("int").alias("signal"),
-                     F.product(1 + F.coalesce("x", F.lit(0.0))).over(w).alias("strategy_equity"),
-                     F.product(1 + F.col("r")).over(w).alias("buy_hold_equity"))
+                     _growth(F.coalesce("x", F.lit(0.0)), w, compounding).alias("strategy_equity"),
+                     _growth(F.col("r"), w, compounding).alias("buy_hold_equity"))
 
 
 def strategy_backtest(latest: DataFrame, bars: DataFrame, threshold: float = 0.60,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.ingest import clean_bars
+from tidemark.sources.ingest import stored_clean_bars
 from tidemark.sources.tables import read_table
 
 
@@ -13,8 +13,8 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated bars: one per symbol and session."""
-    return clean_bars(raw(spark, data_dir, "bars"), raw(spark, data_dir, "instruments"))
+    """Validated bars: one per symbol and session, as stored for the current raw snapshot."""
+    return stored_clean_bars(spark, data_dir)
 
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:

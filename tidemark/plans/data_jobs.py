@@ -165,3 +165,16 @@ FORMAT_REPORT_SQL = ("WITH rr AS (" + RISK_REPORT_SQL + ")\nSELECT symbol, " + "
     _pct(c, 2) if c in ("annual_return", "volatility", "max_drawdown", "alpha") else
     _pct(c, 3) if c in ("var_95", "var_99", "cvar_95") else _ratio(c) for c in REPORT_COLUMNS)
     + " FROM rr")
+
+
+def symbol_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean OHLCV bars written as one CSV folder per symbol and read back, symbol from the folder."""
+    out = f"{run_dir(spark, 'by-symbol')}/bars"
+    files.write_by_symbol(clean(spark, data_dir).select("symbol", *[f.name for f in files.OHLCV.fields]),
+                          out)
+    return files.read_by_symbol(spark, out)
+
+
+SYMBOL_FILES_ROUNDTRIP_SQL = sql_with(CLEAN_BARS_CTE, body="""
+SELECT symbol, trade_date, open, high, low, close, volume FROM clean
+""")

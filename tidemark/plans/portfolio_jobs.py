@@ -139,7 +139,7 @@ def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """5th, 50th and 95th percentile bands of 500 simulated 60-point price paths per symbol."""
     bars, rets, _ = _inputs(spark, data_dir)
-    return pf.price_forecast_bands(bars, rets)
+    return pf.price_forecast_bands(bars)
 
 
 def min_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:

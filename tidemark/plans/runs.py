@@ -107,7 +107,7 @@ def batch_risk_run(spark: SparkSession, data_dir: str, params: model.ForestParam
     run.write("efficient_frontier", allocation.efficient_frontier(rets, holdings, bars, rf=rf))
     run.write("stress_test", portfolio.stress_test(bars, holdings, raw(spark, data_dir, "portfolios"),
                                                    raw(spark, data_dir, "scenarios")))
-    run.write("price_forecast_bands", portfolio.price_forecast_bands(bars, rets))
+    run.write("price_forecast_bands", portfolio.price_forecast_bands(bars))
     analytic_queries(run, bars, inst, holdings)
     feats = run.write("features", without_benchmark(feature_matrix(bars), inst))
     result = model.walk_forward(feats, signals.walk_forward_splits(bars, gap=5), params)
@@ -148,7 +148,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     run.write("correlation_matrix", portfolio.correlation_matrix(rets, holdings))
     run.write("rolling_sharpe", rolling.rolling_sharpe(rets, rf=rf))
     run.write("tail_risk", risk.tail_risk_comparison(rets, inst))
-    run.write("forecast_bands", portfolio.price_forecast_bands(bars, rets, paths=paths, points=horizon))
+    run.write("forecast_bands", portfolio.price_forecast_bands(bars, paths=paths, points=horizon))
     run.write("stress_test", portfolio.stress_test(bars, holdings, raw(spark, data_dir, "portfolios"),
                                                    raw(spark, data_dir, "scenarios"),
                                                    default_notional=notional))

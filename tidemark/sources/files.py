@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tidemark.sources.ingest import BAR_COLUMNS
 from tidemark.sources.schemas import BARS
@@ -59,6 +59,31 @@ def read_bars_json(spark: SparkSession, path: str) -> DataFrame:
             .select(*BAR_COLUMNS))
 
 
+OHLCV = StructType([StructField("trade_date", DateType()), StructField("open", DoubleType()),
+                    StructField("high", DoubleType()), StructField("low", DoubleType()),
+                    StructField("close", DoubleType()), StructField("volume", LongType())])
+
+
+def read_ohlcv(spark: SparkSession, path: str) -> DataFrame:
+    """Read per-symbol OHLCV CSV files named ``<SYMBOL>.csv``; the symbol is the file name.
+
+    The columns after the symbol are read with an explicit schema.
+    """
+    df = spark.read.schema(OHLCV).option("header", True).csv(path)
+    # File names arrive percent-encoded (``^`` as ``%5E``); a literal ``+`` is
+    # protected so that decoding does not turn it into a space.
+    encoded = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
+    name = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
+    return df.select(name.alias("symbol"), *[f.name for f in OHLCV.fields])
+
+
+def read_by_symbol(spark: SparkSession, path: str) -> DataFrame:
+    """Read the folders written by :func:`write_by_symbol`; the symbol comes from the folder."""
+    schema = StructType([StructField("symbol", StringType()), *OHLCV.fields])
+    return spark.read.schema(schema).option("header", True).csv(path).select(
+        "symbol", *[f.name for f in OHLCV.fields])
+
+
 def write_by_symbol(df: DataFrame, path: str) -> None:
     """One folder of CSV files per symbol."""
     df.repartition("symbol").write.mode("overwrite").option("header", True).partitionBy(

@@ -14,6 +14,8 @@ reduced on the map side.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,6 +110,65 @@ def ingest_bars(spark: SparkSession, bars: DataFrame, instruments: DataFrame,
                         clean_path=clean_path, quarantine_path=quarantine_path)
 
 
+def snapshot_key(spark: SparkSession, *paths: str) -> str:
+    """A digest of every file under ``paths``: name, size and modification time.
+
+    Any new, replaced or removed delivery file changes the key.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        entries = []
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        digest.update("\n".join(sorted(entries)).encode())
+    return digest.hexdigest()[:24]
+
+
+def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar table of ``data_dir``, built once per raw snapshot and then read.
+
+    Deduplicating raw deliveries is the costliest step of every job, and a job
+    that uses the clean bars in several branches (returns, the benchmark, last
+    closes) would otherwise repeat it per branch. The table is written under
+    the shared work folder, keyed by the raw files' listing, sorted by symbol
+    and session within its files; a later job over the same deliveries reads
+    it, and changed deliveries get a new key and a fresh build. Each build
+    writes its own folder, so concurrent builders never overwrite each other.
+    """
+    from tidemark.session import work_dir
+    from tidemark.sources.tables import read_table
+
+    base = data_dir.rstrip("/")
+    key = snapshot_key(spark, f"{base}/bars.parquet", f"{base}/instruments.parquet")
+    root = f"{work_dir(spark)}/clean-bars/{key}"
+    done = _completed_build(spark, root)
+    if done is None:
+        done = f"{root}/{uuid.uuid4().hex[:12]}"
+        table = clean_bars(read_table(spark, base, "bars"), read_table(spark, base, "instruments"))
+        (table.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+         .write.mode("overwrite").parquet(done))
+    return read_clean(spark, done)
+
+
+def _completed_build(spark: SparkSession, root: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+        candidate = st.getPath()
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(candidate, "_SUCCESS")):
+            return candidate.toString()
+    return None
+
+
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     """Read a clean table written by :func:`ingest_bars`, in the declared column order."""
     return spark.read.schema(BARS).parquet(clean_path).select(*BAR_COLUMNS)
