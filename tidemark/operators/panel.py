@@ -11,13 +11,14 @@ from tidemark.sources.holdings import members_with_history
 
 def panel_profile(raw_bars: DataFrame, clean: DataFrame) -> DataFrame:
     """Raw and superseded deliveries, sessions, symbols, date range and missing cells."""
-    r = raw_bars.agg(F.count("*").alias("raw_rows"))
-    k = raw_bars.select("symbol", "trade_date").distinct().agg(F.count("*").alias("_keys"))
+    raw_rows = raw_bars.select(F.count("*")).scalar()
+    keys = raw_bars.select("symbol", "trade_date").distinct().select(F.count("*")).scalar()
     c = clean.agg(F.countDistinct("trade_date").alias("n_dates"),
                   F.countDistinct("symbol").alias("n_symbols"),
                   F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"),
                   F.count("*").alias("_bars"))
-    return r.crossJoin(k).crossJoin(c).select(
+    c = c.select("*", raw_rows.alias("raw_rows"), keys.alias("_keys"))
+    return c.select(
         "raw_rows", (F.col("raw_rows") - F.col("_keys")).alias("duplicate_key_rows"),
         "n_dates", "n_symbols", "first_date", "last_date",
         (F.col("n_dates") * F.col("n_symbols") - F.col("_bars")).alias("missing_cells"))

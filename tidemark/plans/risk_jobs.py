@@ -241,3 +241,26 @@ SELECT symbol, CAST(p.point AS INTEGER) AS point, lo + p.point * (hi - lo) / 199
        exp(-pow(lo + p.point * (hi - lo) / 199 - m, 2) / (2 * s * s)) / (s * sqrt(2 * pi())) AS density
 FROM st CROSS JOIN range(0, 200) p(point)
 """)
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum drawdown per symbol with the dates of its peak and trough."""
+    return risk.max_drawdown(clean(spark, data_dir))
+
+
+MAX_DRAWDOWN_SQL = sql_with(CLEAN_BARS_CTE, """
+x AS (SELECT symbol, trade_date, close,
+             close / max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS dd,
+             max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak FROM clean)""", """
+t AS (SELECT symbol, min(dd) AS mdd FROM x GROUP BY symbol)""", """
+tr AS (SELECT x.symbol, min(x.trade_date) AS trough_date, any_value(t.mdd) AS mdd
+       FROM x JOIN t ON x.symbol = t.symbol AND x.dd = t.mdd GROUP BY x.symbol)""", """
+pk AS (SELECT tr.symbol, tr.mdd, tr.trough_date, x.peak FROM tr
+       JOIN x ON x.symbol = tr.symbol AND x.trade_date = tr.trough_date)""", body="""
+SELECT pk.symbol, any_value(pk.mdd) AS max_drawdown, min(c.trade_date) AS peak_date,
+       any_value(pk.trough_date) AS trough_date
+FROM pk JOIN clean c ON c.symbol = pk.symbol AND c.trade_date <= pk.trough_date AND c.close = pk.peak
+GROUP BY pk.symbol
+""")

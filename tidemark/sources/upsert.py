@@ -32,7 +32,7 @@ COMMIT_SCHEMA = StructType([StructField("batch_id", StringType()),
                             StructField("rows", LongType())])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -54,19 +54,19 @@ class BarTable:
     def _decided(self) -> DataFrame | None:
         # Dynamic partition overwrite leaves no _SUCCESS at the table root; the
         # folder appears only once its first partitions are committed.
-        if not _exists(self.spark, self.decided_path):
+        if not path_exists(self.spark, self.decided_path):
             return None
         return self.spark.read.schema(BARS).parquet(self.decided_path).select(*DECIDED_COLUMNS)
 
     def committed(self, batch_id: str) -> bool:
-        return _exists(self.spark, f"{self.root}/commits/{batch_id}/_SUCCESS")
+        return path_exists(self.spark, f"{self.root}/commits/{batch_id}/_SUCCESS")
 
     def merge(self, batch: DataFrame, batch_id: str) -> None:
         """Apply one batch of raw deliveries; a batch already committed is skipped."""
         if self.committed(batch_id):
             return
         staging = f"{self.root}/staging/{batch_id}"
-        if not _exists(self.spark, f"{staging}/_SUCCESS"):
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
             incoming = decide_deliveries(batch)
             stored = self._decided()
             if stored is not None:
@@ -97,7 +97,7 @@ class BarTable:
     def last_published_at(self):
         """Latest publication time merged so far, or None."""
         path = f"{self.root}/commits"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return None
         row = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(path).agg(
             F.max("last_published_at")).first()

@@ -22,7 +22,7 @@ from pyspark.sql.types import (BooleanType, DateType, DoubleType, StringType, St
 
 from tidemark.operators.returns import log_returns
 from tidemark.operators.rolling import rolling_zscore
-from tidemark.sources.upsert import BarTable, _exists
+from tidemark.sources.upsert import BarTable, path_exists
 from tidemark.streaming.ingest import deliveries_stream, start_ingest
 
 RAISE, RETRACT = "raise", "retract"
@@ -46,7 +46,7 @@ class AlertTable:
         return f"{self.root}/state"
 
     def _state(self) -> DataFrame | None:
-        if not _exists(self.spark, self.state_path):
+        if not path_exists(self.spark, self.state_path):
             return None
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.state_path).select(
             *[f.name for f in STATE_SCHEMA.fields])
@@ -54,14 +54,14 @@ class AlertTable:
     def refresh(self, table: BarTable, batch: DataFrame, label: str) -> None:
         """Recompute alerts of the symbols in ``batch`` and log what changed."""
         done = f"{self.root}/commits/{label}"
-        if _exists(self.spark, f"{done}/_SUCCESS"):
+        if path_exists(self.spark, f"{done}/_SUCCESS"):
             return
         touched = batch.select("symbol").distinct()
         bars = table.clean().join(touched, "symbol", "left_semi")
         z = rolling_zscore(log_returns(bars), self.window)
         fresh = z.where(F.abs("z") > self.threshold).select("symbol", "trade_date", "r", "z")
         staged = f"{self.root}/staging/{label}"
-        if not _exists(self.spark, f"{staged}/_SUCCESS"):
+        if not path_exists(self.spark, f"{staged}/_SUCCESS"):
             markers = touched.select("symbol", F.lit(None).cast("date").alias("trade_date"),
                                      F.lit(None).cast("double").alias("r"),
                                      F.lit(None).cast("double").alias("z"),
@@ -73,7 +73,7 @@ class AlertTable:
         events = f"{self.root}/events/batch={label}"
         # Events are diffed against the state before this batch, so they are
         # written before the state is replaced and never rewritten on replay.
-        if not _exists(self.spark, f"{events}/_SUCCESS"):
+        if not path_exists(self.spark, f"{events}/_SUCCESS"):
             old = self._state()
             if old is None:
                 old_alerts = new_alerts.limit(0)
