@@ -58,6 +58,23 @@ class BarTable:
             return None
         return self.spark.read.schema(BARS).parquet(self.decided_path).select(*DECIDED_COLUMNS)
 
+    def seed_from_ingest(self, decided_path: str, label: str = "ingest") -> None:
+        """Start the table from the deciding records an ingest run wrote (accepted and rejected).
+
+        A table that already holds data, or was seeded under ``label`` before,
+        is left as it is.
+        """
+        if self.committed(label) or self._decided() is not None:
+            return
+        decided = self.spark.read.parquet(decided_path).select(*DECIDED_COLUMNS)
+        (decided.repartition("symbol").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("symbol").parquet(self.decided_path))
+        marker = decided.agg(F.lit(label).alias("batch_id"),
+                             F.max("published_at").alias("last_published_at"),
+                             F.count("*").alias("rows"))
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/{label}")
+
     def committed(self, batch_id: str) -> bool:
         return path_exists(self.spark, f"{self.root}/commits/{batch_id}/_SUCCESS")
 
