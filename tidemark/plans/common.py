@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.ingest import stored_clean_bars
+from tidemark.sources.ingest import stored_clean_bars, stored_returns
 from tidemark.sources.tables import read_table
 
 
@@ -17,6 +17,11 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_clean_bars(spark, data_dir)
 
 
+def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily log returns of the clean bars: ``(symbol, trade_date, r)``, read from the stored table."""
+    return stored_returns(spark, data_dir)
+
+
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "instruments")
 

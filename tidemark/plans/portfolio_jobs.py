@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import allocation
 from tidemark.operators import portfolio as pf
-from tidemark.operators.returns import log_returns
-from tidemark.plans.common import clean, raw, sql_with
+from tidemark.plans.common import clean, raw, returns, sql_with
 from tidemark.plans.data_jobs import LATEST_HOLDINGS_CTE
 from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
 def _inputs(spark, data_dir):
     bars = clean(spark, data_dir)
-    return bars, log_returns(bars), raw(spark, data_dir, "holdings")
+    return bars, returns(spark, data_dir), raw(spark, data_dir, "holdings")
 
 
 def _weights_sql(members_from: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import returns as ret
 from tidemark.operators import risk
-from tidemark.plans.common import clean, instruments, sql_with
+from tidemark.plans.common import clean, instruments, returns, sql_with
 from tidemark.session import run_dir
 from tidemark.sources.files import write_csv
 from tidemark.sources.ingest import CLEAN_BARS_CTE
@@ -14,7 +14,7 @@ from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily log return per symbol and session."""
-    return ret.log_returns(clean(spark, data_dir))
+    return returns(spark, data_dir)
 
 
 LOG_RETURNS_SQL = sql_with(CLEAN_BARS_CTE, body="""
@@ -155,7 +155,7 @@ FROM ddr GROUP BY symbol HAVING count(r) >= 1
 
 def var_parametric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal one-day VaR at 95% and 99%."""
-    return risk.var_parametric(ret.log_returns(clean(spark, data_dir)))
+    return risk.var_parametric(returns(spark, data_dir))
 
 
 VAR_PARAMETRIC_SQL = sql_with(CLEAN_BARS_CTE, body="""
@@ -167,7 +167,7 @@ FROM rets WHERE r IS NOT NULL GROUP BY symbol HAVING count(r) >= 2
 
 def tail_risk_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absolute historical VaR 95, VaR 99 and CVaR 95 per non-benchmark symbol."""
-    return risk.tail_risk_comparison(ret.log_returns(clean(spark, data_dir)),
+    return risk.tail_risk_comparison(returns(spark, data_dir),
                                      instruments(spark, data_dir))
 
 
@@ -181,12 +181,12 @@ SELECT symbol, abs(any_value(q5)) AS var_95, abs(quantile_cont(r, 0.01)) AS var_
 
 def approx_var_historical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Historical VaR 95 and 99 from a bounded-memory quantile sketch."""
-    return risk.approx_var_historical(ret.log_returns(clean(spark, data_dir)))
+    return risk.approx_var_historical(returns(spark, data_dir))
 
 
 def universe_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-line summary of the universe: best, worst, most volatile, mean Sharpe and correlation."""
-    return risk.universe_insights(ret.log_returns(clean(spark, data_dir)), instruments(spark, data_dir))
+    return risk.universe_insights(returns(spark, data_dir), instruments(spark, data_dir))
 
 
 UNIVERSE_INSIGHTS_SQL = sql_with(CLEAN_BARS_CTE, """
@@ -213,7 +213,7 @@ FROM per
 
 def return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixty-bin density histogram of each symbol's daily returns."""
-    return risk.return_histogram(ret.log_returns(clean(spark, data_dir)))
+    return risk.return_histogram(returns(spark, data_dir))
 
 
 RETURN_HISTOGRAM_SQL = sql_with(CLEAN_BARS_CTE, """
@@ -231,7 +231,7 @@ FROM st CROSS JOIN range(1, 61) b(bin) LEFT JOIN cnt ON cnt.symbol = st.symbol A
 
 def normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal density fitted to each symbol's returns at 200 even points."""
-    return risk.normal_fit(ret.log_returns(clean(spark, data_dir)))
+    return risk.normal_fit(returns(spark, data_dir))
 
 
 NORMAL_FIT_SQL = sql_with(CLEAN_BARS_CTE, """

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import returns as ret
 from tidemark.operators import rolling as ro
-from tidemark.plans.common import clean, instruments, sql_with
+from tidemark.plans.common import clean, instruments, returns, sql_with
 from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
 def _returns(spark, data_dir):
-    return ret.log_returns(clean(spark, data_dir))
+    return returns(spark, data_dir)
 
 
 # DuckDB expressions shared by the oracles below.

@@ -18,12 +18,15 @@ import hashlib
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import nan_to_null
 from tidemark.sources.schemas import BARS
 
+# Version of the stored clean table's columns; a new layout never reads an old build.
+STORED_LAYOUT = "bars-r1"
+
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "published_at"]
 
 # Rejection reasons, in the order they are checked.
@@ -130,14 +133,15 @@ def snapshot_key(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:24]
 
 
-def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean bar table of ``data_dir``, built once per raw snapshot and then read.
+def stored_clean_path(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the stored clean bar table of ``data_dir``, built once per raw snapshot.
 
     Deduplicating raw deliveries is the costliest step of every job, and a job
     that uses the clean bars in several branches (returns, the benchmark, last
     closes) would otherwise repeat it per branch. The table is written under
-    the shared work folder, keyed by the raw files' listing, sorted by symbol
-    and session within its files; a later job over the same deliveries reads
+    the shared work folder, keyed by the raw files' listing, partitioned by
+    symbol in memory and sorted by session, with each bar's log return ``r``
+    from the previous clean close; a later job over the same deliveries reads
     it, and changed deliveries get a new key and a fresh build. Each build
     writes its own folder, so concurrent builders never overwrite each other.
     """
@@ -146,14 +150,27 @@ def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = data_dir.rstrip("/")
     key = snapshot_key(spark, f"{base}/bars.parquet", f"{base}/instruments.parquet")
-    root = f"{work_dir(spark)}/clean-bars/{key}"
+    root = f"{work_dir(spark)}/clean-bars/{STORED_LAYOUT}-{key}"
     done = _completed_build(spark, root)
     if done is None:
         done = f"{root}/{uuid.uuid4().hex[:12]}"
         table = clean_bars(read_table(spark, base, "bars"), read_table(spark, base, "instruments"))
+        prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("trade_date"))
         (table.repartition("symbol").sortWithinPartitions("symbol", "trade_date")
+         .withColumn("r", F.ln(F.col("close") / prev))
          .write.mode("overwrite").parquet(done))
-    return read_clean(spark, done)
+    return done
+
+
+def stored_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean bar table of ``data_dir`` (see :func:`stored_clean_path`)."""
+    return read_clean(spark, stored_clean_path(spark, data_dir))
+
+
+def stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(symbol, trade_date, r)`` for every clean bar with a previous clean bar, as stored."""
+    return (spark.read.parquet(stored_clean_path(spark, data_dir))
+            .where(F.col("r").isNotNull()).select("symbol", "trade_date", "r"))
 
 
 def _completed_build(spark: SparkSession, root: str) -> str | None:
