@@ -24,6 +24,12 @@ FEATURES = [
 ]
 
 
+# The smaller feature set of the interactive dashboard: no moving-average levels, price-to-MA20,
+# ATR level or volume rate of change.
+DASHBOARD_FEATURES = [f for f in FEATURES
+                      if f not in ("ma_5", "ma_20", "ma_50", "price_ma20", "atr_14", "vol_roc")]
+
+
 def _lag(c: str, k: int = 1) -> Column:
     return F.lag(c, k).over(by_key())
 
@@ -138,10 +144,10 @@ def direction_label(bars: DataFrame, horizon: int = 5) -> DataFrame:
                        ahead.isNotNull().alias("known"))
 
 
-def latest_indicators(bars: DataFrame, n: int = 120) -> DataFrame:
+def latest_indicators(bars: DataFrame, n: int = 120, smoothing: str = "span") -> DataFrame:
     """RSI 14 and MACD over the full history, kept for each symbol's latest ``n`` bars."""
     df = bars.select("symbol", "trade_date", "close", rsi(14).alias("rsi_14"))
-    df = with_ewma(df, "close", (), macd=(12, 26, 9))
+    df = with_ewma(df, "close", (), macd=(12, 26, 9), smoothing=smoothing)
     latest = F.row_number().over(by_key().orderBy(F.desc("trade_date")))
     zone = (F.when(F.col("rsi_14") > 70, F.lit("OVERBOUGHT"))
             .when(F.col("rsi_14") < 30, F.lit("OVERSOLD"))
@@ -150,8 +156,9 @@ def latest_indicators(bars: DataFrame, n: int = 120) -> DataFrame:
             .select("symbol", "trade_date", "rsi_14", "macd", "signal", "histogram", zone.alias("zone")))
 
 
-def feature_matrix(bars: DataFrame, horizon: int = 5, keep_unknown: bool = False) -> DataFrame:
-    """The 29 features and the direction label per symbol and session.
+def feature_matrix(bars: DataFrame, horizon: int = 5, keep_unknown: bool = False,
+                   features: list[str] = FEATURES) -> DataFrame:
+    """The 29 features (or the ``features`` subset) and the direction label per symbol and session.
 
     Rows with any null feature are dropped (warm-up, and later rows where RSI
     is undefined). The last ``horizon`` rows of a symbol have no future close:
@@ -190,9 +197,9 @@ def feature_matrix(bars: DataFrame, horizon: int = 5, keep_unknown: bool = False
         "atr_pct", F.try_divide(F.col("atr_14"), F.col("close")))
     df = with_ewma(df.drop("_mid", "_sd", "_tr"), "close", (), macd=(12, 26, 9))
     df = df.withColumnRenamed("signal", "macd_sig").withColumnRenamed("histogram", "macd_hist")
-    df = df.dropna(subset=FEATURES)
+    df = df.dropna(subset=list(features))
     if keep_unknown:
         df = df.withColumn("target", F.coalesce("target", F.lit(0)))
     else:
         df = df.where(F.col("target").isNotNull())
-    return df.select("symbol", "trade_date", *FEATURES, F.col("target").cast("int").alias("target"))
+    return df.select("symbol", "trade_date", *features, F.col("target").cast("int").alias("target"))

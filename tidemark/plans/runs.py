@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import RISK_FREE_RATE
-from tidemark.operators import allocation, model, portfolio, risk, rolling, signals
+from tidemark.operators import allocation, anomaly, model, portfolio, risk, rolling, signals
 from tidemark.operators import returns as ret
-from tidemark.operators.indicators import feature_matrix
+from tidemark.operators.indicators import DASHBOARD_FEATURES, feature_matrix, latest_indicators
 from tidemark.operators.report import format_report
 from tidemark.operators.returns import without_benchmark
 from tidemark.plans.common import instruments, raw
@@ -126,10 +126,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     """Recomputes every dashboard tab's figures for the chosen symbols (all when None).
 
     Tabs: overview (KPIs), performance (normalised prices, drawdowns, return
-    histogram and normal fit, correlations, rolling Sharpe), risk (tail risk,
-    forecast bands, stress test, rolling volatility), portfolio (frontier and
-    optimal weights), anomalies, and analytics (monthly grid, regimes, P&L,
-    top outliers). The benchmark is always kept for comparison.
+    histogram and a population-sd normal fit, correlations, rolling Sharpe),
+    risk (tail risk, forecast bands, stress test, rolling volatility),
+    portfolio (frontier and optimal weights), analytics (monthly grid,
+    regimes, P&L, top outliers) and signals (latest RSI and MACD with
+    centre-of-mass smoothing, anomaly counts over the 23-feature set). The
+    benchmark is always kept for comparison.
     """
     run = Run(spark, run_dir(spark, "dashboard"))
     bars, inst = _ingest(run, data_dir)
@@ -144,7 +146,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     run.write("normalized_prices", ret.normalized_prices(bars))
     run.write("drawdown", ret.drawdown_series(bars))
     run.write("return_histogram", risk.return_histogram(rets))
-    run.write("normal_fit", risk.normal_fit(rets))
+    run.write("normal_fit", risk.normal_fit(rets, sd="population"))
     run.write("correlation_matrix", portfolio.correlation_matrix(rets, holdings))
     run.write("rolling_sharpe", rolling.rolling_sharpe(rets, rf=rf))
     run.write("tail_risk", risk.tail_risk_comparison(rets, inst))
@@ -160,4 +162,8 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     run.write("regime_distribution", rolling.regime_distribution(rolling.volatility_regime(rets)))
     run.write("pnl_attribution", rolling.pnl_attribution(rolling.daily_pnl(bars, inst, notional)))
     run.write("top_outlier_events", rolling.top_outlier_events(rolling.rolling_zscore(rets)))
+    run.write("latest_indicators", latest_indicators(bars, smoothing="com"))
+    feats = run.write("features", without_benchmark(
+        feature_matrix(bars, keep_unknown=True, features=DASHBOARD_FEATURES), inst))
+    run.write("anomalies", anomaly.anomaly_summary(anomaly.isolation_forest(feats)))
     return run.manifest()
