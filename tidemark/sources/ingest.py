@@ -133,6 +133,12 @@ def snapshot_key(spark: SparkSession, *paths: str) -> str:
     return digest.hexdigest()[:24]
 
 
+def bars_snapshot(spark: SparkSession, data_dir: str) -> str:
+    """Name of the current raw snapshot of ``data_dir``: layout version and listing digest."""
+    base = data_dir.rstrip("/")
+    return f"{STORED_LAYOUT}-{snapshot_key(spark, f'{base}/bars.parquet', f'{base}/instruments.parquet')}"
+
+
 def stored_clean_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the stored clean bar table of ``data_dir``, built once per raw snapshot.
 
@@ -149,9 +155,8 @@ def stored_clean_path(spark: SparkSession, data_dir: str) -> str:
     from tidemark.sources.tables import read_table
 
     base = data_dir.rstrip("/")
-    key = snapshot_key(spark, f"{base}/bars.parquet", f"{base}/instruments.parquet")
-    root = f"{work_dir(spark)}/clean-bars/{STORED_LAYOUT}-{key}"
-    done = _completed_build(spark, root)
+    root = f"{work_dir(spark)}/clean-bars/{bars_snapshot(spark, base)}"
+    done = completed_build(spark, root)
     if done is None:
         done = f"{root}/{uuid.uuid4().hex[:12]}"
         table = clean_bars(read_table(spark, base, "bars"), read_table(spark, base, "instruments"))
@@ -173,7 +178,8 @@ def stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("r").isNotNull()).select("symbol", "trade_date", "r"))
 
 
-def _completed_build(spark: SparkSession, root: str) -> str | None:
+def completed_build(spark: SparkSession, root: str) -> str | None:
+    """The first finished build folder (one holding ``_SUCCESS``) under ``root``, if any."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
