@@ -15,8 +15,13 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
     """Return a session configured for the library's jobs.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; the session time zone is pinned to UTC because timestamps in the
-    tables are zone-less microseconds.
+    run time, and splits skewed join partitions; the session time zone is
+    pinned to UTC because timestamps in the tables are zone-less microseconds.
+
+    On a large cluster set ``shuffle_partitions`` to roughly the largest
+    shuffle's bytes over 128 MB (adaptive execution merges what turns out
+    smaller), so that the raw-delivery deduplication, the widest shuffle, fits
+    in executor memory per task; file splits stay at 128 MB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
