@@ -178,8 +178,8 @@ def stored_returns(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("r").isNotNull()).select("symbol", "trade_date", "r"))
 
 
-def completed_build(spark: SparkSession, root: str) -> str | None:
-    """The first finished build folder (one holding ``_SUCCESS``) under ``root``, if any."""
+def completed_build(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The first finished build folder (one holding ``marker``) under ``root``, if any."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -187,7 +187,7 @@ def completed_build(spark: SparkSession, root: str) -> str | None:
         return None
     for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
         candidate = st.getPath()
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(candidate, "_SUCCESS")):
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(candidate, marker)):
             return candidate.toString()
     return None
 
