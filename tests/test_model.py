@@ -71,3 +71,21 @@ def test_isolation_forest_is_repeatable(spark):
     summary = {r.symbol: r for r in anomaly.anomaly_summary(
         anomaly.isolation_forest(df, n_trees=30)).collect()}
     assert all(r.n_anomalies == 10 and r.n_sessions == 200 for r in summary.values())
+
+
+def test_model_jobs_share_one_stored_fit(spark):
+    import os
+
+    from tidemark.plans import model_jobs
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    first = model_jobs.direction_classifier(spark, d).first()
+    again = model_jobs.direction_classifier(spark, d).first()
+    assert first.model_path == again.model_path and first.num_trees == 200
+    scored = model_jobs.predict_direction(spark, d)
+    feats = model_jobs._features(spark, d, keep_unknown=True)
+    assert scored.count() == feats.count()
+    assert scored.where("probability < 0 OR probability > 1 OR prediction NOT IN (0, 1)").count() == 0
+    imp = model_jobs.feature_importance(spark, d).collect()
+    assert [r.rank for r in imp] == list(range(1, 16))
+    assert all(a.importance >= b.importance for a, b in zip(imp, imp[1:]))
