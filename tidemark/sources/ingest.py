@@ -188,7 +188,7 @@ def completed_build(spark: SparkSession, root: str, marker: str = "_SUCCESS") ->
     for st in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
         candidate = st.getPath()
         if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(candidate, marker)):
-            return candidate.toString()
+            return f"{root.rstrip('/')}/{candidate.getName()}"
     return None
 
 
