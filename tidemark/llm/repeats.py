@@ -153,7 +153,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
         def repeated(table: pa.Table) -> pa.RecordBatch:
             # A context that is in several cells must not be taken for its own copy.
-            places = np.rec.fromarrays([table.column("key").to_numpy(), table.column("low").to_numpy()])
+            places = mix(table.column("key").to_numpy().view(np.uint64) + mix(table.column("low").to_numpy().view(np.uint64)))
             table = table.take(np.unique(places, return_index=True)[1])
             parts = table.column("bytes").to_pylist()
             size = np.array([len(x) for x in parts])
