@@ -171,12 +171,11 @@ def fit_quality(stats: DataFrame, labels: DataFrame, width: float = 4.0, ridge:
 
 def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
     """Rows (doc_id, score): the calibrated share of good texts among those like it, from 0 to 1."""
-    shared = stats.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _matrix(batch.column(1)) if batch.num_rows else np.zeros((0, 1))
-            result = shared.value.score(rows) if len(shared.value.weights) else np.full(len(rows), 0.5)
+            result = model.score(rows) if len(model.weights) else np.full(len(rows), 0.5)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(result)], names=["doc_id", "score"])
 
     return stats.select("doc_id", "stats").mapInArrow(score, "doc_id long, score double")
@@ -195,14 +194,13 @@ def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
             stats = statistics(batch.column(at), shingler)
-            good = shared.value.score(stats) if len(shared.value.weights) else np.full(len(stats), 0.5)
+            good = model.score(stats) if len(model.weights) else np.full(len(stats), 0.5)
             yield batch.filter(pa.array(good >= least))
 
     return docs.mapInArrow(keep, docs.schema)
