@@ -166,24 +166,24 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     The join is exact. Equal sets are merged first. Shingles get one global
     order, rare ones first, by approximate frequencies over all texts; two
     similar sets then share a shingle among the first of each, so texts that
-    share only common passages rarely meet. Texts that meet go to the cells of
+    share only common passages rarely meet. Texts of like size that meet go to the cells of
     their group, where a prefix tree finds the links (``ShingleTree``). Large
     groups are dealt to many cells, and a cell returns a forest, not all pairs.
     """
-    docs = docs.selectExpr(f"cast({id_col} as bigint) doc_id", f"{text_col} text")
+    docs = docs.selectExpr(f"cast({id_col} as bigint) doc_id", f"xxhash64({text_col}) key", f"{text_col} text")
     spark = docs.sparkSession
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in batches:
-            for row, h, begin in shingler.sets(batch.column(1)):
+            for row, h, begin in shingler.sets(batch.column(2)):
                 total = running(mix(h + np.uint64(7)))
                 name = mix(total[begin[1:]] - total[begin[:-1]] + np.diff(begin).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(name)), pa.array(np.diff(begin), pa.int64()),
-                     pa.array(name.view(np.int64))], names=["doc_id", "n_shingles", "set_id"])
+                    [*(batch.column(i).slice(row, len(name)) for i in (0, 1)), pa.array(np.diff(begin), pa.int64()),
+                     pa.array(name.view(np.int64))], names=["doc_id", "key", "n_shingles", "set_id"])
 
-    signed = stored(docs.mapInArrow(sign, "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    signed = stored(docs.mapInArrow(sign, "doc_id long, key long, n_shingles long, set_id long"), "shingle-sets")
     order = spark.sparkContext.broadcast(
         (np.log2(_frequencies(docs) + 1.0) * 1024).astype(np.uint64) << np.uint64(48))
 
@@ -198,43 +198,58 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
         shingler, seen = Shingler(), set()
         for batch in batches:
             for _, h, begin in shingler.sets(batch.column(0)):
-                keys, names, sizes = [], [], []
+                keys, names, firsts, sizes = [], [], [], []
                 for a, b in zip(begin[:-1], begin[1:]):
-                    name = name_of(h[a:b])
+                    name, size = name_of(h[a:b]), int(b - a)
                     if a == b or name in seen:  # a copy in the same task adds nothing
                         continue
                     seen.add(name)
-                    first = int(b - a) + (-percent * int(b - a) // 100) + 1
-                    keys.append(np.partition(ordered(h[a:b]), first - 1)[:first])
+                    first = size + (-percent * size // 100) + 1
+                    keys.append(np.sort(np.partition(ordered(h[a:b]), first - 1)[:first]))
                     names.append(name)
-                    sizes.append(first)
+                    firsts.append(first)
+                    sizes.append(size)
                 if keys:
+                    place = np.arange(sum(firsts)) - np.repeat(np.cumsum(firsts) - firsts, firsts)
+                    size = np.repeat(sizes, firsts)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(names, sizes), pa.int64())],
-                        names=["shingle", "set_id"])
-
-    # Everyone who has a shingle in the prefix meets in the group of its smallest set.
-    with_shingle = Window.partitionBy("shingle")
-    meeting = (docs.select("text").mapInArrow(prefixes, "shingle long, set_id long")
-               .select("set_id", F.min("set_id").over(with_shingle).alias("leader"),
-                       F.max("set_id").over(with_shingle).alias("last"))
-               .where("leader <> last").select("leader", "set_id").distinct())
-    meeting = stored(meeting, "shingle-groups")
-    cells = grid_cells(meeting, "leader", "set_id", CELL_MEMBERS)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
+                        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(names, firsts), pa.int64()),
+                         pa.array(size.astype(np.int32)), pa.array(place <= size - least_overlap(size, size, percent))],
+                        names=["shingle", "set_id", "size", "early"])
+
+    # Of two similar sets, the smaller has a common shingle among its early ones and the larger in its prefix.
+    # By rising size, a set therefore belongs to the sets before it if the last early one is not too small.
+    by_size = Window.partitionBy("shingle").orderBy("size", F.desc("early"), "set_id")
+    before = F.last(F.when(F.col("early"), F.col("size")), True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    meeting = stored(
+        docs.select("text").mapInArrow(prefixes, "shingle long, set_id long, size int, early boolean")
+        .withColumn("opens", F.coalesce(before * 100 < F.col("size") * percent, F.lit(True)))
+        .withColumn("leader", F.last(F.when(F.col("opens"), F.col("set_id")), True).over(
+            by_size.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("alone", F.col("opens") & F.lead("opens", 1, True).over(by_size))
+        .where("not alone").select("leader", "set_id").distinct(), "shingle-groups")
+    # Each distinct set is taken from one text and sent to its cells.
+    texts = signed.groupBy("set_id").agg(F.min("key").alias("key"))
+    wanted = (grid_cells(meeting, "leader", "set_id", CELL_MEMBERS).join(texts, "set_id").groupBy("key")
+              .agg(F.collect_list(F.struct("leader", "i", "j", "part")).alias("cells")))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, seen = Shingler(), set()
         for batch in batches:
-            for _, h, begin in shingler.sets(batch.column(0)):
-                own = [ordered(h[a:b]) for a, b in zip(begin[:-1], begin[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name_of(h[a:b]) for a, b in zip(begin[:-1], begin[1:])], pa.int64()),
-                     pa.array([np.sort(x).tobytes() for x in own], pa.binary())], names=["set_id", "shingles"])
+            keys, cells = batch.column(0).to_pylist(), batch.column(2)
+            for row, h, begin in shingler.sets(batch.column(1)):
+                for i, (a, b) in enumerate(zip(begin[:-1], begin[1:]), row):
+                    if keys[i] in seen:
+                        continue
+                    seen.add(keys[i])
+                    to = cells[i].values
+                    yield pa.RecordBatch.from_arrays(
+                        [*(to.field(k) for k in range(4)), pa.array(np.full(len(to), name_of(h[a:b]))),
+                         pa.array([np.sort(ordered(h[a:b])).tobytes()] * len(to), pa.binary())],
+                        names=["leader", "i", "j", "part", "set_id", "shingles"])
 
-    chosen = (signed.join(meeting.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    members = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text").mapInArrow(
-        sets, "set_id long, shingles binary")
+    members = docs.join(wanted, "key").select("key", "text", "cells").mapInArrow(
+        send, "leader long, i long, j long, part long, set_id long, shingles binary")
 
     def compare(table: pa.Table) -> pa.Table:
         names, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
@@ -243,8 +258,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                       [np.frombuffer(found[i], np.uint64) for i in first], percent)
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    links = (cells.join(members, "set_id").groupBy("leader", "i", "j")
-             .applyInArrow(compare, "a long, b long"))
+    links = members.groupBy("leader", "i", "j").applyInArrow(compare, "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     grouped = signed.join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group"))
