@@ -26,7 +26,7 @@ def test_wide_close_file_round_trip(spark, tmp_path):
         "symbol": ["^BRD", "^BRD", "LXVV.B"], "trade_date": pd.to_datetime(
             ["2020-01-02", "2020-01-03", "2020-01-03"]).date, "close": [10.25, 10.5, 3.0]}))
     path = str(tmp_path / "wide")
-    files.write_csv(files.price_matrix(long), path, single_file=True)
+    files.write_csv(files.price_matrix(long), path)
     back = files.read_price_matrix(spark, path)
     got = {(r.symbol, r.trade_date): r.close for r in back.collect()}
     assert len(got) == 4

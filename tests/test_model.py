@@ -83,7 +83,7 @@ def test_model_jobs_share_one_stored_fit(spark):
     again = model_jobs.direction_classifier(spark, d).first()
     assert first.model_path == again.model_path and first.num_trees == 200
     scored = model_jobs.predict_direction(spark, d)
-    feats = model_jobs._features(spark, d, keep_unknown=True)
+    feats = model_jobs._features(spark, d)
     assert scored.count() == feats.count()
     assert scored.where("probability < 0 OR probability > 1 OR prediction NOT IN (0, 1)").count() == 0
     imp = model_jobs.feature_importance(spark, d).collect()

@@ -40,6 +40,11 @@ def test_feature_matrix_matches_single_indicators(spark, odd_dir):
     for other, cols in checks:
         matched, bad = _same(feats, other, cols)
         assert matched == n and bad == 0, cols
+    # A symbol's last five sessions stay, without a label.
+    last = feats.groupBy("symbol").agg(F.count_if(F.col("target").isNull()).alias("open")).collect()
+    assert last and max(r.open for r in last) == 5
+    feats = feats.where("target IS NOT NULL")
+    n = feats.count()
     labels = indicator_jobs.direction_label(spark, odd_dir).where("known")
     matched, bad = _same(feats.withColumn("target", F.col("target").cast("double")),
                          labels.withColumn("target", F.col("target").cast("double")), ["target"])

@@ -156,14 +156,20 @@ def latest_indicators(bars: DataFrame, n: int = 120, smoothing: str = "span") ->
             .select("symbol", "trade_date", "rsi_14", "macd", "signal", "histogram", zone.alias("zone")))
 
 
-def feature_matrix(bars: DataFrame, horizon: int = 5, keep_unknown: bool = False,
-                   features: list[str] = FEATURES) -> DataFrame:
+def anomaly_inputs(bars: DataFrame) -> DataFrame:
+    """Return, five-session volatility, RSI 14 and relative volume of every symbol's sessions."""
+    vol = F.col("volume").cast("double")
+    df = bars.select("symbol", "trade_date", horizon_return(1).alias("ret_1d"), rsi(14).alias("rsi_14"),
+                     F.try_divide(vol, rolling(F.avg, vol, 20)).alias("vol_rel"))
+    return df.withColumn("vol_5d", rolling(F.stddev_samp, "ret_1d", 5))
+
+
+def feature_matrix(bars: DataFrame, horizon: int = 5, features: list[str] = FEATURES) -> DataFrame:
     """The 29 features (or the ``features`` subset) and the direction label per symbol and session.
 
     Rows with any null feature are dropped (warm-up, and later rows where RSI
-    is undefined). The last ``horizon`` rows of a symbol have no future close:
-    their label is null and they are dropped unless ``keep_unknown``, in which
-    case the label is 0.
+    is undefined). The last ``horizon`` rows of a symbol have no future close and
+    keep a null label; training leaves them out.
     """
     vol = F.col("volume").cast("double")
     ahead = F.lead("close", horizon).over(by_key())
@@ -197,9 +203,4 @@ def feature_matrix(bars: DataFrame, horizon: int = 5, keep_unknown: bool = False
         "atr_pct", F.try_divide(F.col("atr_14"), F.col("close")))
     df = with_ewma(df.drop("_mid", "_sd", "_tr"), "close", (), macd=(12, 26, 9))
     df = df.withColumnRenamed("signal", "macd_sig").withColumnRenamed("histogram", "macd_hist")
-    df = df.dropna(subset=list(features))
-    if keep_unknown:
-        df = df.withColumn("target", F.coalesce("target", F.lit(0)))
-    else:
-        df = df.where(F.col("target").isNotNull())
-    return df.select("symbol", "trade_date", *features, F.col("target").cast("int").alias("target"))
+    return df.dropna(subset=list(features)).select("symbol", "trade_date", *features, F.col("target").cast("int").alias("target"))

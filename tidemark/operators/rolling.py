@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.prefix import running_sums
 from tidemark.functions.stats import RISK_FREE_RATE, TRADING_DAYS, safe_corr_over
 from tidemark.functions.windows import by_key, rolling, running, trailing, whole
 from tidemark.operators.returns import benchmark_returns, with_log_returns, without_benchmark
@@ -39,10 +40,17 @@ def rolling_sharpe(returns: DataFrame, n: int = 30, periods: int = TRADING_DAYS,
 
 
 def sharpe_rank(sharpe: DataFrame, instruments: DataFrame, col: str = "sharpe30") -> DataFrame:
-    """Rank of each non-benchmark symbol by rolling Sharpe on each session, highest first."""
+    """Rank of each non-benchmark symbol by rolling Sharpe on each session, highest first.
+
+    A symbol's rank is one more than the number of symbols above it. That is a
+    running sum over the session's distinct values, taken in ranges of values,
+    so no task holds all symbols of a session.
+    """
     df = without_benchmark(sharpe, instruments).where(F.col(col).isNotNull())
-    w = Window.partitionBy("trade_date").orderBy(F.desc(col))
-    return df.select("trade_date", "symbol", col, F.rank().over(w).cast("int").alias("rank"))
+    above = running_sums(df.groupBy("trade_date", col).agg(F.count("*").alias("n")), ["trade_date"], col, ["n"],
+                         descending=True, inclusive=False)
+    return df.join(above, ["trade_date", col]).select(
+        "trade_date", "symbol", col, (F.col("n_run") + 1).cast("int").alias("rank"))
 
 
 def with_volatility_quartiles(returns: DataFrame, n: int = 21) -> DataFrame:

@@ -19,7 +19,8 @@ from tidemark.sources.ingest import CLEAN_BARS_CTE, ingest_bars, read_clean
 def bars_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validates raw deliveries into the clean table; writes it (by symbol) and the quarantine.
 
-    Returns the written clean table, read back.
+    Counts of deliveries read, superseded, rejected and written are stored
+    beside them. Returns the written clean table, read back.
     """
     report = ingest_bars(spark, raw(spark, data_dir, "bars"), instruments(spark, data_dir),
                          run_dir(spark, "ingest"))
@@ -134,8 +135,8 @@ def price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the exported file, read back.
     """
     out = f"{run_dir(spark, 'price-matrix')}/closes"
-    files.write_csv(files.price_matrix(clean(spark, data_dir)), out, single_file=True)
-    return spark.read.option("header", True).option("inferSchema", False).csv(out)
+    files.write_csv(files.price_matrix(clean(spark, data_dir)), out)
+    return files.read_wide_matrix(spark, out)
 
 
 def json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ def _inputs(spark, data_dir):
 
 def _weights_sql(members_from: str) -> str:
     return f"""
-mw0 AS (SELECT portfolio_id, symbol, weight FROM lh WHERE symbol IN (SELECT symbol FROM {members_from})),
+mw0 AS (SELECT * FROM (SELECT portfolio_id, symbol, weight, count(weight) OVER (PARTITION BY portfolio_id) AS given
+                       FROM lh) WHERE symbol IN (SELECT symbol FROM {members_from})),
 mw AS (SELECT portfolio_id, symbol,
-              CASE WHEN count(weight) OVER (PARTITION BY portfolio_id) = 0
+              CASE WHEN given = 0
                    THEN 1.0 / count(*) OVER (PARTITION BY portfolio_id) ELSE coalesce(weight, 0) END AS weight
        FROM mw0),
 pd AS (SELECT portfolio_id, trade_date, sum(weight * r) AS ret, count(*) AS k FROM mw

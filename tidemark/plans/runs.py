@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.stats import RISK_FREE_RATE
 from tidemark.operators import allocation, anomaly, model, portfolio, risk, rolling, signals
 from tidemark.operators import returns as ret
-from tidemark.operators.indicators import DASHBOARD_FEATURES, feature_matrix, latest_indicators
+from tidemark.operators.indicators import DASHBOARD_FEATURES, anomaly_inputs, feature_matrix, latest_indicators
 from tidemark.operators.report import format_report
 from tidemark.operators.returns import without_benchmark
 from tidemark.plans.common import instruments, raw
 from tidemark.session import run_dir
 from tidemark.sources.ingest import ingest_bars, read_clean
 from tidemark.sources.files import write_csv
+from tidemark.sources.scores import latest_scores
 
 MANIFEST_SCHEMA = "step string, path string, format string, rows bigint"
 
@@ -113,7 +114,7 @@ def batch_risk_run(spark: SparkSession, data_dir: str, params: model.ForestParam
     result = model.walk_forward(feats, signals.walk_forward_splits(bars, gap=5), params)
     preds = run.write("oof_predictions", result.predictions)
     run.write("fold_metrics", result.fold_metrics)
-    result.model.write().overwrite().save(f"{run.root}/direction_model")
+    model.save_model(result.model, result.stats, f"{run.root}/direction_model")
     scores = preds.select(F.lit("direction_forest").alias("model"), "symbol", "trade_date",
                           "probability")
     run.write("backtest", signals.strategy_backtest(scores, bars))
@@ -121,8 +122,9 @@ def batch_risk_run(spark: SparkSession, data_dir: str, params: model.ForestParam
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
-                      notional: float = 1_000_000.0, confidence: float = 0.95, paths: int = 500,
-                      horizon: int = 60, rf: float = RISK_FREE_RATE) -> DataFrame:
+                      notional: float | None = None, confidence: float = 0.95, paths: int = 500,
+                      horizon: int = 60, rf: float = RISK_FREE_RATE,
+                      params: model.ForestParams = model.ForestParams()) -> DataFrame:
     """Recomputes every dashboard tab's figures for the chosen symbols (all when None).
 
     Tabs: overview (KPIs), performance (normalised prices, drawdowns, return
@@ -130,7 +132,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     risk (tail risk, forecast bands, stress test, rolling volatility),
     portfolio (frontier and optimal weights), analytics (monthly grid,
     regimes, P&L, top outliers) and signals (latest RSI and MACD with
-    centre-of-mass smoothing, anomaly counts over the 23-feature set). The
+    centre-of-mass smoothing, anomaly counts), model (feature importance, ROC
+    curves and equity curves of the published scores) and the universe's
+    insights. A chosen ``notional`` replaces that of every portfolio. The
     benchmark is always kept for comparison.
     """
     run = Run(spark, run_dir(spark, "dashboard"))
@@ -153,17 +157,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str]
     run.write("forecast_bands", portfolio.price_forecast_bands(bars, paths=paths, points=horizon))
     run.write("stress_test", portfolio.stress_test(bars, holdings, raw(spark, data_dir, "portfolios"),
                                                    raw(spark, data_dir, "scenarios"),
-                                                   default_notional=notional))
+                                                   notional_for_all=notional))
     run.write("high_volatility", rolling.high_volatility_flag(rets))
     run.write("efficient_frontier", allocation.efficient_frontier(rets, holdings, bars, rf=rf))
     run.write("max_sharpe_portfolio", allocation.max_sharpe_portfolio(rets, holdings, bars, rf=rf))
     run.write("min_variance_portfolio", allocation.min_variance_portfolio(rets, holdings, bars, rf=rf))
     run.write("monthly_pivot", rolling.monthly_pivot(rets))
     run.write("regime_distribution", rolling.regime_distribution(rolling.volatility_regime(rets)))
-    run.write("pnl_attribution", rolling.pnl_attribution(rolling.daily_pnl(bars, inst, notional)))
+    run.write("pnl_attribution", rolling.pnl_attribution(rolling.daily_pnl(bars, inst, notional or 1_000_000.0)))
     run.write("top_outlier_events", rolling.top_outlier_events(rolling.rolling_zscore(rets)))
     run.write("latest_indicators", latest_indicators(bars, smoothing="com"))
-    feats = run.write("features", without_benchmark(
-        feature_matrix(bars, keep_unknown=True, features=DASHBOARD_FEATURES), inst))
-    run.write("anomalies", anomaly.anomaly_summary(anomaly.isolation_forest(feats)))
+    run.write("universe_insights", risk.universe_insights(rets, inst))
+    run.write("features", without_benchmark(feature_matrix(bars, features=DASHBOARD_FEATURES), inst))
+    run.write("anomalies", anomaly.anomaly_summary(anomaly.isolation_forest(anomaly_inputs(bars))))
+    forest, _ = model.fit_final(run.write("model_features", without_benchmark(feature_matrix(bars), inst)), params)
+    run.write("feature_importance", model.feature_importance(forest, spark))
+    scores = latest_scores(raw(spark, data_dir, "signal_scores"))
+    run.write("roc_curve", signals.roc_curve(signals.used_scores(scores, bars)))
+    run.write("equity_curves", signals.equity_curves(scores, bars))
     return run.manifest()

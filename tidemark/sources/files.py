@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -24,25 +26,27 @@ def price_matrix(bars: DataFrame, value: str = "close") -> DataFrame:
             .withColumnRenamed("trade_date", "date").orderBy("date"))
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with CSV and a header row."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with CSV files, each with a header row."""
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def read_price_matrix(spark: SparkSession, path: str) -> DataFrame:
-    """Read a wide close file (a ``date`` column, then one column per symbol) into long form.
+def read_wide_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide close file: a date column, then a column of doubles per symbol.
 
     Symbol columns are taken from the header exactly as written, including
-    characters such as ``^`` and dots; the schema is then explicit: a date and
-    one double per symbol. Every cell becomes a row, empty cells as null.
+    characters such as ``^``, dots and quoted commas.
     """
-    header = spark.read.text(path).limit(1).first()[0]
-    names = [n.strip('"') for n in header.split(",")]
-    date_col, symbols = names[0], names[1:]
+    date_col, *symbols = next(csv.reader([spark.read.text(path).limit(1).first()[0]]))
     schema = StructType([StructField(date_col, DateType())]
                         + [StructField(s, DoubleType()) for s in symbols])
-    wide = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(path)
+
+
+def read_price_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide close file into long form: every cell becomes a row, empty cells as null."""
+    wide = read_wide_matrix(spark, path)
+    date_col, *symbols = wide.columns
     stack = F.explode(F.array(*[F.struct(F.lit(s).alias("symbol"), F.col(f"`{s}`").alias("close"))
                                 for s in symbols]))
     return wide.select(F.col(f"`{date_col}`").alias("trade_date"), stack.alias("c")).select(

@@ -15,7 +15,9 @@ reduced on the map side.
 from __future__ import annotations
 
 import hashlib
+import inspect
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,9 +26,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.stats import nan_to_null
 from tidemark.sources.schemas import BARS
 
-# Version of the stored clean table's columns; a new layout never reads an old build.
-STORED_LAYOUT = "bars-r1"
-
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "published_at"]
 
 # Rejection reasons, in the order they are checked.
@@ -107,36 +106,37 @@ def ingest_bars(spark: SparkSession, bars: DataFrame, instruments: DataFrame,
     read = bars.count()
     counts = tagged.agg(F.count("*").alias("decided"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected")).first()
-    return IngestReport(read=read, superseded=read - counts["decided"],
+    report = IngestReport(read=read, superseded=read - counts["decided"],
                         rejected=counts["rejected"],
                         written=counts["decided"] - counts["rejected"],
                         clean_path=clean_path, quarantine_path=quarantine_path)
+    spark.createDataFrame([(report.read, report.superseded, report.rejected, report.written)],
+                          "read long, superseded long, rejected long, written long").write.mode(
+        "overwrite").json(f"{out_dir}/counts")
+    return report
 
 
 def snapshot_key(spark: SparkSession, *paths: str) -> str:
     """A digest of every file under ``paths``: name, size and modification time.
 
-    Any new, replaced or removed delivery file changes the key.
+    Any new, replaced or removed delivery file changes the key. Spark lists the
+    files, in parallel when there are many, and reads none of their contents.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha256()
-    for p in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = hpath.getFileSystem(conf)
-        entries = []
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        digest.update("\n".join(sorted(entries)).encode())
-    return digest.hexdigest()[:24]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    entry = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count("*"), F.sum(entry)).first()
+    return hashlib.sha256(f"{count} {total}".encode()).hexdigest()[:24]
+
+
+def code_version(function: Callable) -> str:
+    """A digest of the module that defines ``function``, for keys of tables that it computes."""
+    return hashlib.sha256(inspect.getsource(inspect.getmodule(function)).encode()).hexdigest()[:8]
 
 
 def bars_snapshot(spark: SparkSession, data_dir: str) -> str:
-    """Name of the current raw snapshot of ``data_dir``: layout version and listing digest."""
+    """Name of the current raw snapshot of ``data_dir``: code version and listing digest."""
     base = data_dir.rstrip("/")
-    return f"{STORED_LAYOUT}-{snapshot_key(spark, f'{base}/bars.parquet', f'{base}/instruments.parquet')}"
+    return f"{code_version(clean_bars)}-{snapshot_key(spark, f'{base}/bars.parquet', f'{base}/instruments.parquet')}"
 
 
 def stored_clean_path(spark: SparkSession, data_dir: str) -> str:
