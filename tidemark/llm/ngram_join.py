@@ -18,6 +18,8 @@ FREQUENCY_BITS = 18
 SLICES = 64
 #: Members that one task compares at once; larger groups are dealt to several tasks.
 CELL_MEMBERS = 1000
+#: Counters of a set's profile, which bounds its overlap with others.
+PROFILE = 128
 #: Values that one step of a tree traversal looks up at once.
 LOOKUPS = 4_000_000
 
@@ -101,6 +103,32 @@ class ShingleTree:
         return probes[x[good]], y[good]
 
 
+def profiles(h: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """A row per set: how many of its shingles fall into each of ``PROFILE`` parts of the hash range, 255 at most."""
+    owner = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+    cell = owner * PROFILE + (h % np.uint64(PROFILE)).astype(np.int64)
+    return np.minimum(np.bincount(cell, minlength=(len(begin) - 1) * PROFILE), 255).astype(np.uint8).reshape(-1, PROFILE)
+
+
+def may_link(profile: np.ndarray, size: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a cell could be similar to another one there.
+
+    Two sets have at most the smaller of their counts in common in each part of
+    the hash range. A full counter says nothing, so such sets always may.
+    """
+    may = (profile == 255).any(1)
+    if may.any():
+        return np.ones(len(size), bool)
+    for x in range(len(size)):
+        bound = np.minimum(profile[x], profile).sum(1, dtype=np.int64)
+        near = bound >= least_overlap(size, size[x], percent)
+        near[x] = False
+        if part.min() != part.max():
+            near &= part != part[x]
+        may[x] = near.any()
+    return may
+
+
 def _links(parts: np.ndarray, names: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links of a cell as a forest: each linked set with the smallest set that it is connected to."""
     tree = ShingleTree(sets, percent)
@@ -167,7 +195,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     order, rare ones first, by approximate frequencies over all texts; two
     similar sets then share a shingle among the first of each, so texts that
     share only common passages rarely meet. Texts of like size that meet go to the cells of
-    their group, where a prefix tree finds the links (``ShingleTree``). Large
+    their group if counts of their shingles allow enough in common, and there a prefix tree finds the links (``ShingleTree``). Large
     groups are dealt to many cells, and a cell returns a forest, not all pairs.
     """
     docs = docs.selectExpr(f"cast({id_col} as bigint) doc_id", f"xxhash64({text_col}) key", f"{text_col} text")
@@ -181,9 +209,11 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                 name = mix(total[begin[1:]] - total[begin[:-1]] + np.diff(begin).astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(i).slice(row, len(name)) for i in (0, 1)), pa.array(np.diff(begin), pa.int64()),
-                     pa.array(name.view(np.int64))], names=["doc_id", "key", "n_shingles", "set_id"])
+                     pa.array(name.view(np.int64)), pa.array([x.tobytes() for x in profiles(h, begin)], pa.binary())],
+                    names=["doc_id", "key", "n_shingles", "set_id", "profile"])
 
-    signed = stored(docs.mapInArrow(sign, "doc_id long, key long, n_shingles long, set_id long"), "shingle-sets")
+    signed = stored(docs.mapInArrow(sign, "doc_id long, key long, n_shingles long, set_id long, profile binary"),
+                    "shingle-sets")
     order = spark.sparkContext.broadcast(
         (np.log2(_frequencies(docs) + 1.0) * 1024).astype(np.uint64) << np.uint64(48))
 
@@ -228,9 +258,16 @@ def similar_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
             by_size.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("alone", F.col("opens") & F.lead("opens", 1, True).over(by_size))
         .where("not alone").select("leader", "set_id").distinct(), "shingle-groups")
-    # Each distinct set is taken from one text and sent to its cells.
-    texts = signed.groupBy("set_id").agg(F.min("key").alias("key"))
-    wanted = (grid_cells(meeting, "leader", "set_id", CELL_MEMBERS).join(texts, "set_id").groupBy("key")
+    # Each distinct set is taken from one text and sent to the cells where its profile allows a link.
+    texts = signed.groupBy("set_id").agg(F.min(F.struct("key", "n_shingles", "profile")).alias("text")).select("set_id", "text.*")
+
+    def sift(table: pa.Table) -> pa.Table:
+        profile = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE)
+        may = may_link(profile, table.column("n_shingles").to_numpy(), table.column("part").to_numpy(), percent)
+        return table.select(["key", "leader", "i", "j", "part"]).filter(pa.array(may))
+
+    wanted = (grid_cells(meeting, "leader", "set_id", CELL_MEMBERS).join(texts, "set_id").groupBy("leader", "i", "j")
+              .applyInArrow(sift, "key long, leader long, i long, j long, part long").groupBy("key")
               .agg(F.collect_list(F.struct("leader", "i", "j", "part")).alias("cells")))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
