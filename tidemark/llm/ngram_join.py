@@ -19,7 +19,7 @@ SLICES = 64
 #: Members that one task compares at once; larger groups are dealt to several tasks.
 CELL_MEMBERS = 1000
 #: Counters of a set's profile, which bounds its overlap with others.
-PROFILE = 128
+PROFILE = 512
 #: Values that one step of a tree traversal looks up at once.
 LOOKUPS = 4_000_000
 
