@@ -19,6 +19,8 @@ from tidemark.llm.wordhash import mix
 TABLES, PROJECTIONS, STEP = 32, 12, 2.0
 #: Vectors that one task compares at once; larger buckets are dealt to several tasks.
 CELL_VECTORS = 2000
+#: Cells of up to so many vectors are compared together, so many pairs at once.
+SMALL_CELL, PAIRS_AT_ONCE = 8, 20_000
 
 
 class Buckets:
@@ -44,6 +46,67 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by cell (the first three columns), cut so that no cell is in two tables."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        keys = [rows.column(i).to_numpy() for i in range(3)]
+        last = np.flatnonzero(np.logical_or.reduce([k != k[-1] for k in keys])) if len(rows) else []
+        cut = last[-1] + 1 if len(last) else 0
+        if cut:
+            yield rows.slice(0, cut)
+        held = rows.slice(cut)
+    if held is not None and len(held):
+        yield held
+
+
+def _near_pairs(unit: np.ndarray, found: np.ndarray, table: np.ndarray, part: np.ndarray, whole: np.ndarray,
+                begin: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Near pairs of rows in the same cell that met in no earlier table; cells begin at ``begin``."""
+    ends = np.append(begin[1:], len(unit))
+    large = ends - begin > SMALL_CELL
+    for s, e in zip(begin[large], ends[large]):
+        near = np.triu(unit[s:e] @ unit[s:e].T >= cosine, 1)
+        if not whole[s]:
+            near &= part[s:e, None] != part[s:e]
+        for earlier in found[s:e, :table[s]].T:
+            near &= earlier[:, None] != earlier
+        a, b = np.nonzero(near)
+        yield a + s, b + s
+    # Rows of small cells are paired with those after them, all cells together.
+    after = np.where(np.repeat(large, ends - begin), 0, np.repeat(ends, ends - begin) - np.arange(len(unit)) - 1)
+    a = np.repeat(np.arange(len(unit)), after)
+    b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(after) - after, after)
+    for at in range(0, len(a), PAIRS_AT_ONCE):
+        x, y = a[at:at + PAIRS_AT_ONCE], b[at:at + PAIRS_AT_ONCE]
+        near = (np.einsum("ij,ij->i", unit[x], unit[y]) >= cosine) & (whole[x] | (part[x] != part[y]))
+        x, y = x[near], y[near]
+        new = ~((found[x] == found[y]) & (np.arange(TABLES) < table[x, None])).any(1)
+        yield x[new], y[new]
+
+
+def _compare(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+    """For each vector with near ones in its cell: how many, and the first that it is connected to there."""
+    buckets = Buckets()
+    for rows in _whole_cells(batches):
+        bucket, i, j, part, item, copies = (rows.column(c).to_numpy() for c in range(6))
+        data = rows.column(6).to_pylist()
+        size = np.array([len(x) for x in data])
+        for n in np.unique(size):
+            own = np.flatnonzero(size == n)
+            unit = _unit(np.frombuffer(b"".join(data[r] for r in own)).reshape(len(own), -1))
+            cell = np.stack([bucket[own], i[own], j[own]])
+            begin = np.flatnonzero(np.append(True, (cell[:, 1:] != cell[:, :-1]).any(0)))
+            for a, b in _near_pairs(unit, buckets(unit), bucket[own] & 63, part[own], i[own] == j[own], begin, cosine):
+                links = (np.bincount(a, copies[own[b]], len(own)) + np.bincount(b, copies[own[a]], len(own))).astype(np.int64)
+                has = np.flatnonzero(links)
+                other = own[smallest_linked(len(own), a, b)[has]]
+                yield pa.RecordBatch.from_arrays([pa.array(item[own[has]]), pa.array(links[has]), pa.array(item[other])],
+                                                 names=["item", "links", "other"])
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id",
                  vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """Links and groups of vectors with the same label and a cosine of ``cosine`` or more.
@@ -99,26 +162,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
     filed = distinct.select("item", F.xxhash64("label").alias("label"), "vector").mapInArrow(file, "bucket long, item long")
     cells = grid_cells(stored(filed, "vector-buckets"), "bucket", "item", CELL_VECTORS)
 
-    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        part = table.column("part").to_numpy()
-        item, copies = table.column("item").to_numpy(), table.column("copies").to_numpy()
-        unit = _unit(np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(part), -1))
-        found = Buckets()(unit)
-        now = key[0].as_py() & 63
-        near = unit @ unit.T >= cosine
-        np.fill_diagonal(near, False)
-        if part.min() != part.max():
-            near &= part[:, None] != part
-        a, b = np.nonzero(near)
-        new = ~(found[a, :now] == found[b, :now]).any(1)
-        a, b = a[new], b[new]
-        links = np.bincount(a, copies[b], len(item)).astype(np.int64)
-        other = item[smallest_linked(len(item), a, b)]
-        has = links > 0
-        return pa.table({"item": item[has], "links": links[has], "other": other[has]})
-
-    found = stored(cells.join(distinct.select("item", "copies", "vector"), "item").groupBy("bucket", "i", "j").applyInArrow(
-        compare, "item long, links long, other long"), "vector-links")
+    found = stored(cells.join(distinct.select("item", "copies", "vector"), "item")
+                   .select("bucket", "i", "j", "part", "item", "copies", "vector").repartition("bucket", "i", "j")
+                   .sortWithinPartitions("bucket", "i", "j").mapInArrow(
+                       lambda batches: _compare(batches, cosine), "item long, links long, other long"), "vector-links")
     links = found.groupBy("item").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("item").alias("a"), F.col("other").alias("b")))
     placed = (distinct.join(links, "item", "left").join(groups.withColumnRenamed("node", "item"), "item", "left")
