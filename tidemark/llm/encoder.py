@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -81,3 +82,9 @@ class TextEncoder:
         ends = np.concatenate([[0], np.cumsum(length)])
         at = np.repeat(self.begin[number] - ends[:-1], length) + np.arange(ends[-1])
         return self.ids[at], ends[np.cumsum(counts)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> TextEncoder:
+    """This process's encoder, so that a worker's later tasks find the pieces that earlier ones learned."""
+    return TextEncoder(tokenizer_json)

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.encoder import TextEncoder
+from tidemark.llm.encoder import shared_encoder
 
 FILE_COLUMNS = "doc_id long, part int, position long, n_tokens long, ids array<int>"
 
@@ -33,7 +33,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     rules = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = TextEncoder(rules.value), TaskContext.get().partitionId(), 0
+        encoder, part, position = shared_encoder(rules.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 rows = batch.slice(at, 200)
