@@ -39,3 +39,16 @@ def test_equals_trying_all_windows(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BROADCAST_SHINGLES", 0)
     assert {(r.doc_id, r.item_id) for r in find_leaks(d, b).collect()} == want
     assert find_leaks(d, b.limit(0)).count() == 0 and find_leaks(d.limit(0), b).count() == 0
+
+
+def test_parts_in_another_order(spark):
+    word = [f"w{i}" for i in range(60)]
+    context, question, other = word[:50], word[50:], [f"o{i}" for i in range(80)]
+    docs = [question + context, other + question + context, question + context + other, other + question + context + other,
+            context[30:] + question + context[:30]]
+    d = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)] + [(None, " ".join(docs[3]))], "doc_id long, text string")
+    b = spark.createDataFrame([(7, " ".join(word))], "item_id long, text string")
+    got = {r.doc_id: r.similarity for r in find_leaks(d, b).collect()}
+    want = {i: best(w, word) for i, w in enumerate(docs)}
+    assert all(s >= 0.8 for s in want.values())
+    assert got == want | {None: want[3]}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.storage import stored
+
 WIDTH = 5
 BITS = 64
 #: Fingerprints of passages this similar differ in about 10 of 64 bits, and in more than this once in thousands.
@@ -47,6 +49,23 @@ def _similarity(x: Column, y: Column) -> Column:
     return common / (F.size(x) + F.size(y) - common)
 
 
+def _starts(shared: Column, size: Column, n: Column, similarity: float) -> Column:
+    """Where windows of ``n`` shingles begin that share enough with items, given the sorted places of shared shingles.
+
+    A window that shares only what the one before it shares too is left out: it is no more similar to any item.
+    """
+    last = F.greatest(size - n, F.lit(0))
+    need = F.greatest(F.ceil((F.least(size, n) + n) * (similarity / (1 + similarity)) - 1e-6), F.lit(1)).cast("int")
+
+    def best(at: Column, i: Column) -> Column:
+        new = F.exists(F.slice(shared, i + need, n - need + 1), lambda x: (x >= F.get(shared, i - 1) + n) & (x < at + n))
+        return (at < last) & (F.get(shared, i + need - 1) < at + n) & ((i == 0) | new)
+
+    inner = F.filter(shared, best)
+    return F.concat(inner, F.when(F.get(shared, F.size(shared) - need) >= last, F.array(last)).otherwise(
+        F.array().cast("array<int>")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """Documents that contain a passage like a benchmark item.
@@ -60,22 +79,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, i
     ignored. An item of fewer than five words is found only where it is a
     document's whole text.
 
-    A window that similar has a shingle of the item, so windows are laid where
-    a shared shingle puts the item; all others are impossible and get no
-    fingerprint. SimHash fingerprints of windows and items meet by equal blocks,
-    which loses none within the radius, and the exact similarity decides.
+    A window that similar shares most of its shingles with the item. Moving it
+    right to its first shared one loses none, so windows begin at each shared
+    shingle, wherever the item has it, or end with the document; those with too
+    few shared ones get no fingerprint. SimHash fingerprints of windows and
+    items meet by equal blocks, which loses none within the radius, and the
+    exact similarity decides.
     """
     items = benchmark.select("item_id", _shingles(F.col("text")).alias("item")).where("item is not null").distinct()
-    where = items.select("item_id", F.size("item").alias("n"), F.posexplode("item").alias("at", "shingle"))
-    places = where.groupBy("shingle").agg(F.collect_set(F.struct("n", "at")).alias("places"))
+    places = (items.select(F.size("item").alias("n"), F.explode("item").alias("shingle"))
+              .groupBy("shingle").agg(F.collect_set("n").alias("sizes")))
     if places.count() <= BROADCAST_SHINGLES:
         places = F.broadcast(places)
-    windows = (docs.select(F.col(id_col).cast("long").alias("doc_id"), _shingles(F.col(text_col)).alias("all"))
-               .select("doc_id", "all", F.posexplode("all").alias("pos", "shingle")).join(places, "shingle")
-               .select("doc_id", "all", "pos", F.explode("places").alias("p"))
-               .select("doc_id", F.col("p.n").alias("n"), F.greatest(F.col("pos") - F.col("p.at"), F.lit(0)).alias("position"), "all")
-               .select("doc_id", "n", "position", F.slice("all", F.col("position") + 1, F.col("n")).alias("window"))
-               .groupBy("doc_id", "n", "position", "window").agg(F.count("*").alias("shared")))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(F.col(text_col)).alias("key"),
+                        F.col(text_col).alias("text"))
+    starts = stored(texts.select("doc_id", "key", _shingles(F.col("text")).alias("all"))
+                    .select("doc_id", "key", F.size("all").alias("size"), F.posexplode("all").alias("pos", "shingle"))
+                    .join(places, "shingle").select("doc_id", "key", "size", "pos", F.explode("sizes").alias("n"))
+                    .groupBy("doc_id", "key", "size", "n").agg(F.sort_array(F.collect_set("pos")).alias("shared"))
+                    .select(F.col("doc_id").alias("id"), F.col("key").alias("of"), "n",
+                            F.explode(_starts(F.col("shared"), F.col("size"), F.col("n"), similarity)).alias("position"))
+                    .groupBy("id", "of").agg(F.collect_list(F.struct("n", "position")).alias("places")), "leak-places")
+    windows = (texts.join(starts, (F.col("key") == F.col("of")) & F.col("doc_id").eqNullSafe(F.col("id")))
+               .select("doc_id", _shingles(F.col("text")).alias("all"), "places")
+               .select("doc_id", "all", F.explode("places").alias("p"))
+               .select("doc_id", "p.n", "p.position", F.slice("all", F.col("p.position") + 1, F.col("p.n")).alias("window")))
     marked = windows.withColumn("print", _fingerprint(F.col("window")))
     known = items.select("item_id", "item", F.size("item").alias("n"), _fingerprint(F.col("item")).alias("item_print"))
     met = (marked.select("*", F.explode(_blocks(F.col("print"))).alias("b"))
