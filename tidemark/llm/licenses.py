@@ -1,7 +1,16 @@
-"""Licence texts and notices in a corpus, found by canonical digests."""
+"""Licence texts and notices in a corpus, found by canonical digests.
+
+Full texts are known of MIT, ISC, BSD-2-Clause, BSD-3-Clause, Apache-2.0,
+GPL-2.0, GPL-3.0, LGPL-2.1, LGPL-3.0, MPL-2.0, CC0-1.0 and the Unlicense, with
+their usual headings, and with or without the appendix on how to apply them.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +31,27 @@ IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR
 INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
 AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
-#: Licence identifiers and texts or one-line notices that stand for them.
-KNOWN = (
-    ("MIT", MIT), ("MIT", "MIT License\n" + MIT), ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."), ("ISC", ISC), ("ISC", "ISC License\n" + ISC),
+#: Headings that stand above texts without a title of their own; "The" may precede each.
+HEADINGS = {
+    "MIT": ("MIT", "MIT License", "MIT License (MIT)", "Expat License"), "ISC": ("ISC", "ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD License", "BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License",
+                     'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD License", "BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License",
+                     "Revised BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Unlicense": ("Unlicense",),
+}
+#: Texts in the folder ``license_texts``.
+FILES = ("BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Unlicense")
+#: Wordings in use of the same licence: pattern, replaced by. Each may occur with or without the others.
+WORDINGS = (
+    (r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1"), (r"END OF TERMS AND CONDITIONS\s*$", ""),
+    (r"51 Franklin Street, Fifth Floor, Boston, MA\s+02110-1301", "59 Temple Place, Suite 330, Boston, MA 02111-1307"),
+    (r"(?m)^\s*[123]\. (?=Redistributions|Neither)", ""), (r"COPYRIGHT(\s+)HOLDERS?", r"\1AUTHOR"),
+    (r"Copyright \[yyyy\] \[name of copyright owner\]", ""), (r"(?s)\s*For more information, please refer to\s.*", ""),
+)
+#: Licence identifiers and one-line notices that stand for them.
+NOTICES = (
+    ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
@@ -44,12 +70,28 @@ def canonical(text: Column) -> Column:
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for found, put in SPELLINGS:
         text = F.replace(text, F.lit(found), F.lit(put))
-    return text
+    # The clause on endorsement names the holder.
+    return F.regexp_replace(text, r"neither the names? of .{1,200}? n?or the names of (?:its |the |any |other )*contributors",
+                            "neither the holder nor contributors")
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Licence identifiers with all texts and notices that stand for them."""
+    folder = resources.files("tidemark.llm") / "license_texts"
+    texts = {"MIT": MIT, "ISC": ISC} | {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in FILES}
+    known = list(NOTICES)
+    for name, text in texts.items():
+        forms = {text}
+        for pattern, put in WORDINGS:
+            forms |= {re.sub(pattern, put, form) for form in forms}
+        heads = [""] + [the + head + "\n" for head in HEADINGS.get(name, ()) for the in ("", "The ")]
+        known += [(name, head + form) for form in sorted(forms) for head in heads]
+    return known
 
 
-def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """Digests of licence texts: rows (license, digest), one per digest."""
-    rows = spark.createDataFrame(list(licenses), "license string, text string")
+def known_digests(spark: SparkSession, licenses: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """Digests of licence texts, by default of ``known_texts``: rows (license, digest), one per digest."""
+    rows = spark.createDataFrame(list(known_texts() if licenses is None else licenses), "license string, text string")
     return rows.groupBy(F.sha2(canonical(F.col("text")), 256).alias("digest")).agg(F.min("license").alias("license"))
 
 
