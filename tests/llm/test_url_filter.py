@@ -1,4 +1,4 @@
-from tidemark.llm.url_filter import judge_pages
+from tidemark.llm.url_filter import judge_pages, propagate
 
 
 def test_rules_hosts_and_paths(spark):
@@ -28,3 +28,20 @@ def test_trust_and_distrust_follow_links(spark):
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.verdict for r in judge_pages(df).collect()}
     assert got == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow"}
+
+
+def test_distrust_reaches_hosts_far_upstream(spark):
+    rows = [(i, f"http://h{i}.org/", f'<a href="http://h{i - 1}.org/">') for i in range(1, 14)]
+    rows += [(0, "http://h0.org/", '<a href="http://bad.net/fr/">'), (99, "http://bad.net/fr/", None), (100, "http://other.org/", None)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id for r in judge_pages(df).collect() if r.verdict == "allow"} == {100}
+
+
+def test_ranks_are_converged(spark):
+    edges = [("a", "b", 1), ("b", "c", 2), ("b", "a", 1), ("c", "a", 1), ("c", "c", 3)]
+    got = {r.host: r["rank"] for r in propagate(spark.createDataFrame(edges, "src string, dst string, links long"),
+                                                spark.createDataFrame([("a", 1.0)], "host string, seed double")).collect()}
+    out = {s: sum(n for x, _, n in edges if x == s) for s in "abc"}
+    for host in "abc":
+        want = 0.15 * (host == "a") + sum(0.85 * got[s] * n / out[s] for s, d, n in edges if d == host)
+        assert abs(got[host] - want) < 1e-5

@@ -12,6 +12,8 @@ from tidemark.llm.storage import stored
 #: Rules (verdict, host/path).
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
          ("block", "net/es/"), ("block", "net/fr/"))
+#: Steps of rank between two comparisons.
+STEPS = 4
 
 
 def _lower(text: Column) -> Column:
@@ -42,25 +44,35 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 8) -> DataFrame:
+def _step(rank: DataFrame, shares: DataFrame, seeds: DataFrame, damping: float) -> DataFrame:
+    moved = rank.join(shares, rank["host"] == shares["src"]).select(
+        F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
+    return moved.union(seeds.select("host", (F.col("seed") * (1 - damping)).alias("rank"))).groupBy("host").agg(
+        F.sum("rank").alias("rank"))
+
+
+def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank: rows (host, rank) of everything that seeds reach over ``edges``.
 
     ``edges`` has (src, dst, links), ``seeds`` (host, seed) with seeds that sum
-    to one. Rank moves along edges by their share of a host's links. Each step
-    joins ranks to edges by host and sums what arrives with partial
-    aggregation, so a host with many links is never gathered; ranks are written
-    to the shared folder every other step to cut the lineage.
+    to one. Rank moves along edges by their share of a host's links, until no
+    host's rank changes by more than ``tolerance`` of itself, which also means
+    that no new host is reached. Each step joins ranks to edges by host and sums
+    what arrives with partial aggregation, so a host with many links is never
+    gathered; ranks are written to the shared folder every few steps to cut the
+    lineage and to compare them.
     """
     out = edges.groupBy("src").agg(F.sum("links").alias("out"))
     shares = stored(edges.join(out, "src").select("src", "dst", (F.col("links") / F.col("out")).alias("share")), "links")
-    rank = seeds.withColumnRenamed("seed", "rank")
-    for step in range(steps):
-        moved = rank.join(shares, rank["host"] == shares["src"]).select(
-            F.col("dst").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank"))
-        rank = moved.union(seeds.select("host", (F.col("seed") * (1 - damping)).alias("rank"))).groupBy("host").agg(
-            F.sum("rank").alias("rank"))
-        if step % 2:
-            rank = stored(rank, "ranks")
+    rank, moving = seeds.withColumnRenamed("seed", "rank"), True
+    while moving:
+        before = rank
+        for _ in range(STEPS):
+            rank = _step(rank, shares, seeds, damping)
+        compared = stored(rank.withColumn("old", F.lit(0.0)).union(before.select("host", F.lit(0.0), "rank"))
+                          .groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old")), "ranks")
+        moving = not compared.where(F.abs(F.col("rank") - F.col("old")) > F.col("rank") * tolerance).isEmpty()
+        rank = compared.select("host", "rank")
     return rank
 
 
