@@ -50,3 +50,14 @@ def test_redaction(spark):
     df = spark.createDataFrame([(1, TEXTS[3]), (2, TEXTS[2]), (3, "")], "doc_id long, text string")
     out = {r.doc_id: r.t for r in find_secrets(df).select("doc_id", redact(F.col("text"), F.col("secrets")).alias("t")).collect()}
     assert out == {1: "\U0001f600 [secret] é [secret]\"", 2: TEXTS[2], 3: ""}
+
+
+def test_harmless_parts_do_not_hide_secrets(spark):
+    # All credentials here are made up for the test.
+    key = "aZ3kQ9xB7mN2pL5vR8tY1wE4"
+    texts = ["A" * 21 + key, key + "=" * 3 + " " + key + "A" * 8 + key, "example-team/" + key, "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+             "A1" + "x" * 30, "123e4567-e89b-42d3-a456-426614174000"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.t for r in find_secrets(df).select("doc_id", redact(F.col("text"), F.col("secrets")).alias("t")).collect()}
+    assert all("[secret]" in out[i] and key[:20] not in out[i] and key[-20:] not in out[i] for i in range(3))
+    assert [out[i] for i in range(3, 6)] == texts[3:]

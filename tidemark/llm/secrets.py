@@ -20,7 +20,9 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 CLASSES = (("hex", r"^[0-9A-Fa-f]*$", 3.0), ("mixed", r"^.*$", 3.75))
 WINDOW = 20
 #: Harmless strings that look random: UUIDs, documented example keys and long runs of one character.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example", r"(?<same>.)\k<same>{7}")
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z0-9+/]{30}EXAMPLEKEY", r"(?i:example)",
+           r"(?<same>.)\k<same>{7,}")
+
 
 def _places(text: Column, pattern: str, kind: str) -> Column:
     """Matches of ``pattern``, left to right: (kind, start, end, match), in code points."""
@@ -52,9 +54,11 @@ def _weight(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
-def _dense_range(value: Column, least: Column) -> Column:
+def _dense_range(value: Column, least: Column, harmless: str) -> Column:
     """First start and last end of the windows of ``value`` with at least ``least`` bits a character.
 
+    Windows that hold a match of ``harmless`` don't count.
+
     The sum of count * log2(count) over a window's characters gives its
     entropy. Moving on by one character changes two counts, so only their terms
     are taken out and put in.
@@ -69,6 +73,7 @@ def _dense_range(value: Column, least: Column) -> Column:
         gone = F.when(old.isNull(), 0.0).otherwise(_weight(count(kept, old) + 1) - _weight(count(kept, old)))
         total = state["total"] - gone + _weight(count(kept, new) + 1) - _weight(count(kept, new))
         dense = (i >= WINDOW) & (F.lit(WINDOW).cast("double") * (F.log2(F.lit(float(WINDOW))) - least) >= total)
+        dense = F.when(dense, ~F.substring(value, i - WINDOW + 1, F.lit(WINDOW)).rlike(harmless)).otherwise(False)
         return F.struct(total.alias("total"),
                         F.when(dense & state["first"].isNull(), i - WINDOW).otherwise(state["first"]).alias("first"),
                         F.when(dense, i).otherwise(state["last"]).alias("last"))
@@ -83,21 +88,23 @@ def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
 
     Positions count code points, the end is exclusive. Known forms come first;
     a dense stretch of a candidate string is added as kind ``entropy`` unless it
-    touches a known form or fits one of the ``allowed`` patterns. A null text
-    has no spans.
+    touches a known form. A candidate that is nothing but a match of an
+    ``allowed`` pattern is left out; in others only the windows that hold a
+    match don't count, so a secret beside one is found. A null text has no spans.
     """
     text = F.coalesce(text, F.lit(""))
+    held = "|".join(f"(?:{p})" for p in allowed) or "(?!)"
     known = F.concat(*[_known(text, rank) for rank in range(len(FORMS))])
 
     def dense(x: Column) -> Column:
         least = F.lit(None).cast("double")
         for _, pattern, bits in reversed(CLASSES):
             least = F.when(x["value"].rlike(pattern), F.lit(bits)).otherwise(least)
-        part = _dense_range(x["value"], least)
+        part = _dense_range(x["value"], least, held)
         return F.struct((x["start"] + part["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"),
                         F.lit("entropy").alias("kind"), (x["start"] + part["last"]).alias("end"))
 
-    harmless = "|".join(f"(?:{p})" for p in (r"^[^0-9]*$", r"^[^A-Za-z]*$", *allowed))
+    harmless = "|".join(f"^(?:{p})$" for p in (r"[^0-9]*", r"[^A-Za-z]*", *allowed))
     suspect = F.filter(_places(text, CANDIDATE, "entropy"), lambda x: ~x["value"].rlike(harmless))
     added = F.filter(F.transform(suspect, dense), lambda x: x["start"].isNotNull() & ~F.exists(
         known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
