@@ -15,16 +15,27 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return quality.keep_good(docs, quality.fit_quality(stats, jobs.quality_labels(spark, data_dir)), jobs.GOOD)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a stored unique number, ``_row``: ids may repeat or be missing."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    extra = stored(ngram_join.similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct(), "extra-documents")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
+    groups = ngram_join.similar_groups(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "group-members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    extra = stored(members.join(first, "component_id").where(F.col("_row") != F.col("first._row")).select("_row"), "extra-documents")
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = decontaminate.find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="_row")
+    return rows.join(stored(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks"), "_row", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
