@@ -82,9 +82,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     count as empty; copies of a text, also repeated rows, lose all their bytes
     when they have ``length`` or more. Other columns are ignored.
 
-    Suffixes are sorted as in induced sorting: only a sample, chosen by content,
-    is sorted by name across the corpus, with Spark's external sort, and the
-    order of all others follows from it. A sampled suffix whose strings
+    No suffix array is built. Places are sampled by content, so copies have the
+    same ones, and meet across the corpus by hashes of the 64 bytes there, which
+    takes far less disk than an order of all suffixes. A sampled place whose strings
     all occur elsewhere in one piece is settled by two hashes. Where only the
     names agree, the bytes around them are fetched and compared string by
     string. Copies within a task are merged before the shuffle.
