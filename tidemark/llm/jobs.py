@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontaminate, licenses, ngram_join, packing, quality, repeats, secrets, token_files, url_filter,
-                          vector_dedup)
+from tidemark.llm import (decontaminate, fill_middle, fingerprints, licenses, ngram_join, packing, quality, repeats, secrets,
+                          token_files, url_filter, vector_dedup, whitening)
 from tidemark.session import run_dir
 
 
@@ -99,3 +99,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
     return cut.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen strongest principal components of every embedding, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def middle_last_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text rebuilt from it."""
+    cut = fill_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(back, 256).alias("restored_sha256"))
+
+
+def fingerprint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to that of an edited copy and of the next document."""
+    docs = _table(spark, data_dir, "documents")
+    return fingerprints.edit_resistance(docs, fingerprints.level_counts(docs))
