@@ -66,7 +66,7 @@ def refine_eigenvectors(matrix: np.ndarray, vectors: np.ndarray, steps: int = 30
         if moved < 1e-18 or (moved < 1e-15 and moved >= smallest):
             break
         smallest = min(smallest, moved)
-    x = x / np.sqrt((x * x).sum(axis=0))
+    x = x + x @ (eye - x.T @ x) / 2
     values = np.einsum("ij,ij->j", x, a @ x)
     order = np.argsort(-values, kind="stable")
     return values[order], x[:, order]
