@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bars", "instruments", "portfolios", "holdings", "scenarios", "signal_scores"]
+TABLES = ["bars", "instruments", "portfolios", "holdings", "past_holdings", "scenarios", "signal_scores"]
 
 
 def data_root() -> str:
@@ -36,7 +36,7 @@ def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -21,6 +21,18 @@ def test_ohlcv_files_take_symbol_from_name(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows))
 
 
+def test_one_file_per_symbol_keeps_names_and_values(spark, tmp_path):
+    # Made-up symbols that file systems, URIs or Spark's readers treat specially.
+    symbols = ["^BRD", "LXVV.B", "lxvv.b", "A B", "X+Y", "50%25", "a/b:c", ".hidden", "_hidden", "Ünï"]
+    day = pd.Timestamp("2020-01-02").date()
+    rows = [(s, day, 0.1 + i, 1e-300, None, 1 / 3, i * 10 ** 15) for i, s in enumerate(symbols)]
+    rows.append(("^BRD", pd.Timestamp("2020-01-03").date(), None, None, None, 2.5, None))
+    df = spark.createDataFrame(rows, "symbol string, trade_date date, open double, high double, low double, close double, volume long")
+    files.write_ohlcv(spark, df, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == len(symbols)
+    assert sorted(map(tuple, files.read_ohlcv(spark, str(tmp_path / "out")).collect()), key=str) == sorted(rows, key=str)
+
+
 def test_wide_close_file_round_trip(spark, tmp_path):
     long = spark.createDataFrame(pd.DataFrame({
         "symbol": ["^BRD", "^BRD", "LXVV.B"], "trade_date": pd.to_datetime(

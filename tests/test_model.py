@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import anomaly, model
 from tidemark.operators.indicators import FEATURES
-from tidemark.operators.signals import walk_forward_splits
+from tidemark.operators.signals import compare_with_forest, walk_forward_splits
 
 
 def test_isolation_scores_find_planted_outliers():
@@ -89,3 +89,43 @@ def test_model_jobs_share_one_stored_fit(spark):
     imp = model_jobs.feature_importance(spark, d).collect()
     assert [r.rank for r in imp] == list(range(1, 16))
     assert all(a.importance >= b.importance for a, b in zip(imp, imp[1:]))
+
+
+def test_out_of_fold_scores_know_earlier_sessions_only(spark):
+    feats = _features(spark).cache()
+    splits = walk_forward_splits(feats.select("trade_date"), gap=5)
+    params = model.ForestParams(num_trees=20, max_depth=4)
+    got = model.out_of_fold(feats, feats, splits, params)
+    rows = {(r.fold, r.symbol, r.trade_date): r.probability for r in got.collect()}
+    assert len(rows) == got.count() == feats.join(splits.where("role = 'test'"), "trade_date").count()
+    # Labels after the second test block are turned round; scores up to there must not change.
+    last = splits.where("role = 'test' and fold = 2").agg(F.max("trade_date")).first()[0]
+    turned = feats.withColumn("target", F.when(F.col("trade_date") > F.lit(last), 1 - F.col("target")).otherwise(F.col("target")))
+    other = model.out_of_fold(turned, feats, splits, params).where("fold <= 2").collect()
+    assert other and all(abs(rows[r.fold, r.symbol, r.trade_date] - r.probability) < 1e-12 for r in other)
+
+
+def test_models_are_compared_on_the_same_bars(spark):
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(80)]
+    used = [(m, "A", d, float(np.round(rng.uniform(), 2)), int(rng.integers(0, 2))) for m in ("one", "other") for d in days]
+    used += [("alone", "B", days[0], 0.5, 1)]
+    forest = {d: float(np.round(rng.uniform(), 2)) for d in days[30:]}
+    got = {r.model: r for r in compare_with_forest(
+        spark.createDataFrame(used, "model string, symbol string, trade_date date, probability double, y int"),
+        spark.createDataFrame([("A", d, p) for d, p in forest.items()], "symbol string, trade_date date, probability double")).collect()}
+    assert set(got) == {"one", "other"}
+
+    def measures(pairs):
+        ups, downs = [p for p, y in pairs if y], [p for p, y in pairs if not y]
+        auc = np.mean([(a > b) + (a == b) / 2 for a in ups for b in downs])
+        tenths = {}
+        for p, y in pairs:
+            tenths.setdefault(min(int(np.floor(p * 10)), 9), []).append((p, y))
+        return auc, sum(abs(sum(p - y for p, y in t)) for t in tenths.values()) / len(pairs)
+
+    for m, r in got.items():
+        rows = [(p, forest[d], y) for name, _, d, p, y in used if name == m and d in forest]
+        assert r.n == len(rows)
+        assert np.allclose([r.auc, r.calibration_error], measures([(p, y) for p, _, y in rows]))
+        assert np.allclose([r.forest_auc, r.forest_calibration_error], measures([(f, y) for _, f, y in rows]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.returns import benchmark_symbols
@@ -62,3 +62,34 @@ def reference_check(raw_bars: DataFrame, clean: DataFrame, instruments: DataFram
                .groupBy("symbol").agg(F.count("*").alias("rows"))
                .withColumn("issue", F.lit("outside_listing")))
     return unknown.unionByName(outside).select("symbol", "issue", "rows")
+
+
+def listing_coverage(clean: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per listed symbol: sessions between listing and delisting, and those with a clean bar.
+
+    Sessions are those of :func:`trading_calendar`. Each calendar day gets the
+    number of sessions before it, so a listing's sessions are the difference of
+    two look-ups by date; there is one row per day of the span, which is small
+    enough to broadcast. A symbol without a listing date has no expected
+    sessions; repeated master rows of a symbol count as one, from the earliest
+    listing to the latest delisting.
+    """
+    end = F.max(F.coalesce("delisted_on", F.lit("9999-12-31").cast("date")))
+    listed = instruments.groupBy("symbol").agg(F.min("listed_on").alias("listed_on"), end.alias("_end"))
+    first, end_of_all = clean.select(F.min("trade_date")).scalar(), clean.select(F.date_add(F.max("trade_date"), 1)).scalar()
+    sessions = trading_calendar(clean).select(F.col("trade_date").alias("day"), F.lit(1).alias("one"))
+    span = clean.agg(F.sequence(F.min("trade_date"), F.date_add(F.max("trade_date"), 1)).alias("days"))
+    days = span.select(F.explode("days").alias("day")).join(sessions, "day", "left")
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    counts = days.select("day", F.coalesce(F.sum("one").over(before), F.lit(0)).alias("n"))
+    within = lambda date: F.greatest(F.least(F.col(date), end_of_all), first)
+    expected = (listed.select("symbol", "listed_on", within("listed_on").alias("_from"), within("_end").alias("_to"))
+                .join(F.broadcast(counts.select(F.col("day").alias("_from"), F.col("n").alias("n_from"))), "_from", "left")
+                .join(F.broadcast(counts.select(F.col("day").alias("_to"), F.col("n").alias("n_to"))), "_to", "left"))
+    covered = (clean.join(listed, "symbol").where(F.col("trade_date").between(F.col("listed_on"), F.date_sub("_end", 1)))
+               .groupBy("symbol").agg(F.count("*").alias("covered")))
+    n = F.when(F.col("listed_on").isNotNull(), F.greatest(F.col("n_to") - F.col("n_from"), F.lit(0)))
+    found = expected.join(covered, "symbol", "left").select(
+        "symbol", F.coalesce(n, F.lit(0)).cast("bigint").alias("expected"), F.coalesce("covered", F.lit(0)).cast("bigint").alias("covered"))
+    return found.select("*", (F.col("expected") - F.col("covered")).alias("missing"),
+                        F.try_divide("covered", "expected").alias("coverage"))

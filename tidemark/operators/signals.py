@@ -9,6 +9,7 @@ over every scored row.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,10 +74,10 @@ def roc_curve(used: DataFrame) -> DataFrame:
     return pts.unionByName(origin)
 
 
-def score_calibration(used: DataFrame) -> DataFrame:
+def score_calibration(used: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     """Realised up-rate per tenth of predicted probability (1.0 falls in the top bucket)."""
     bucket = F.least(F.floor(F.col("probability") * 10), F.lit(9)).cast("int")
-    return used.groupBy("model", bucket.alias("bucket")).agg(
+    return used.groupBy(*keys, bucket.alias("bucket")).agg(
         F.count("*").alias("n"), F.avg("probability").alias("mean_probability"),
         F.avg("y").alias("up_rate"))
 
@@ -179,3 +180,26 @@ def strategy_backtest(latest: DataFrame, bars: DataFrame, threshold: float = 0.6
     return g.select("model", "symbol", F.coalesce("trades", F.lit(0.0)).alias("trades"), "win_rate",
                     F.when(F.col("_sd") != 0, F.col("_m") / F.col("_sd") * math.sqrt(periods))
                     .alias("sharpe"), "strategy_equity", "buy_hold_equity")
+
+
+def calibration_error(used: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """How far realised up-rates are from predicted ones, averaged over the scores by tenths."""
+    apart = F.sum(F.col("n") * F.abs(F.col("mean_probability") - F.col("up_rate")))
+    return score_calibration(used, keys).groupBy(*keys).agg(F.sum("n").alias("n"), (apart / F.sum("n")).alias("calibration_error"))
+
+
+def compare_with_forest(used: DataFrame, forest: DataFrame) -> DataFrame:
+    """Each model's AUC and calibration error next to those of ``forest`` on exactly the same bars.
+
+    ``forest`` has one probability per ``(symbol, trade_date)``; scores on other
+    bars are left out, so both sides are judged on the same outcomes.
+    """
+    shared = used.join(forest.select("symbol", "trade_date", F.col("probability").alias("_forest")), ["symbol", "trade_date"])
+    sides = {"": "probability", "forest_": "_forest"}
+    both = shared.select("model", "y", F.explode(F.array(*(
+        F.struct(F.lit(side).alias("side"), F.col(c).alias("probability")) for side, c in sides.items()))).alias("s"))
+    keys = ["model", "side"]
+    both = both.select("model", "s.side", "s.probability", "y")
+    measures = auc(both, keys).join(calibration_error(both, keys), keys)
+    of = lambda side, c: F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}{c}")
+    return measures.groupBy("model").agg(F.max("n").alias("n"), *(of(side, c) for c in ("auc", "calibration_error") for side in sides))

@@ -179,3 +179,22 @@ def symbol_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 SYMBOL_FILES_ROUNDTRIP_SQL = sql_with(CLEAN_BARS_CTE, body="""
 SELECT symbol, trade_date, open, high, low, close, volume FROM clean
 """)
+
+
+def listing_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions with a clean bar against the sessions between each symbol's listing and delisting."""
+    return panel.listing_coverage(clean(spark, data_dir), instruments(spark, data_dir))
+
+
+LISTING_COVERAGE_SQL = sql_with(CLEAN_BARS_CTE, """
+days AS (SELECT CAST(d AS DATE) AS trade_date FROM
+         range((SELECT min(trade_date) FROM clean), (SELECT max(trade_date) FROM clean) + INTERVAL 1 DAY,
+               INTERVAL 1 DAY) t(d) WHERE isodow(d) < 6)""", body="""
+SELECT i.symbol, CAST(count(d.trade_date) AS BIGINT) AS expected, CAST(count(c.symbol) AS BIGINT) AS covered,
+       CAST(count(d.trade_date) - count(c.symbol) AS BIGINT) AS missing,
+       CASE WHEN count(d.trade_date) > 0 THEN count(c.symbol) / count(d.trade_date) END AS coverage
+FROM instruments i
+LEFT JOIN days d ON d.trade_date >= i.listed_on AND (i.delisted_on IS NULL OR d.trade_date < i.delisted_on)
+LEFT JOIN clean c ON c.symbol = i.symbol AND c.trade_date = d.trade_date
+GROUP BY i.symbol
+""")

@@ -158,3 +158,52 @@ def efficient_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per portfolio, the least volatility at 60 target returns between its members' extremes."""
     bars, rets, holdings = _inputs(spark, data_dir)
     return allocation.efficient_frontier(rets, holdings, bars)
+
+
+def risk_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's volatility, split into what its members add to it."""
+    bars, rets, holdings = _inputs(spark, data_dir)
+    return pf.risk_contribution(bars, rets, holdings)
+
+
+RISK_CONTRIBUTION_SQL = sql_with(CLEAN_BARS_CTE, LATEST_HOLDINGS_CTE, _weights_sql("clean"), """
+m AS (SELECT portfolio_id, symbol, any_value(weight) AS weight, stddev_samp(r) * sqrt(252) AS volatility,
+             any_value(weight) * covar_samp(r, ret) * sqrt(252) AS c, stddev_samp(ret) AS s
+      FROM mw JOIN daily USING (portfolio_id) JOIN rets USING (symbol, trade_date)
+      GROUP BY portfolio_id, symbol HAVING count(*) >= 2)""", body="""
+SELECT portfolio_id, symbol, weight, volatility, CASE WHEN s <> 0 THEN c / s END AS contribution,
+       CASE WHEN s <> 0 THEN c / s / (s * sqrt(252)) END AS share FROM m
+""")
+
+
+def portfolio_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawdown series and deepest drawdown of each portfolio under its target weights."""
+    _, rets, holdings = _inputs(spark, data_dir)
+    return pf.portfolio_drawdown(rets, holdings)
+
+
+PORTFOLIO_DRAWDOWN_SQL = sql_with(CLEAN_BARS_CTE, LATEST_HOLDINGS_CTE,
+                                  _weights_sql("(SELECT symbol FROM rets WHERE r IS NOT NULL)"), """
+v AS (SELECT *, product(1 + ret) OVER (PARTITION BY portfolio_id ORDER BY trade_date
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value FROM daily)""", """
+d AS (SELECT *, value / greatest(1, max(value) OVER (PARTITION BY portfolio_id ORDER BY trade_date
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) - 1 AS drawdown FROM v)""", body="""
+SELECT portfolio_id, trade_date, ret AS daily_return, value, drawdown,
+       min(drawdown) OVER (PARTITION BY portfolio_id) AS max_drawdown FROM d
+""")
+
+
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each portfolio's weights moved between successive holding lines, past ones included."""
+    return pf.portfolio_turnover(raw(spark, data_dir, "holdings").unionByName(raw(spark, data_dir, "past_holdings")))
+
+
+PORTFOLIO_TURNOVER_SQL = """
+WITH l AS (SELECT portfolio_id, symbol, weight, added_at FROM holdings
+           UNION ALL SELECT portfolio_id, symbol, weight, added_at FROM past_holdings),
+w AS (SELECT portfolio_id, symbol, added_at, max(weight) AS weight FROM l WHERE weight IS NOT NULL AND NOT isnan(weight) GROUP BY ALL),
+m AS (SELECT portfolio_id, added_at, abs(weight - lag(weight) OVER (PARTITION BY portfolio_id, symbol ORDER BY added_at)) AS move FROM w),
+g AS (SELECT portfolio_id, count(*) AS n, sum(move) AS t, max(move) AS x, max(added_at) AS moved_at FROM m WHERE move > 0 GROUP BY portfolio_id)
+SELECT portfolio_id, CAST(coalesce(n, 0) AS BIGINT) AS n_moves, coalesce(t, 0) AS turnover, coalesce(x, 0) AS largest_move, moved_at AS last_moved_at
+FROM (SELECT DISTINCT portfolio_id FROM l) LEFT JOIN g USING (portfolio_id)
+"""

@@ -264,3 +264,19 @@ SELECT pk.symbol, any_value(pk.mdd) AS max_drawdown, min(c.trade_date) AS peak_d
 FROM pk JOIN clean c ON c.symbol = pk.symbol AND c.trade_date <= pk.trough_date AND c.close = pk.peak
 GROUP BY pk.symbol
 """)
+
+
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's daily returns are normally distributed, as parametric VaR assumes."""
+    return risk.normality_test(returns(spark, data_dir))
+
+
+NORMALITY_TEST_SQL = sql_with(CLEAN_BARS_CTE, """
+m AS (SELECT symbol, avg(r) AS m, count(r) AS n, min(r) < max(r) AS varies FROM rets GROUP BY symbol HAVING count(r) >= 3)""", """
+c AS (SELECT symbol, any_value(n) AS n, any_value(varies) AS varies, avg(pow(r - m, 2)) AS m2, avg(pow(r - m, 3)) AS m3,
+             avg(pow(r - m, 4)) AS m4 FROM rets JOIN m USING (symbol) GROUP BY symbol)""", """
+jb AS (SELECT symbol, n, CASE WHEN varies THEN n / 6 * (m3 * m3 / pow(m2, 3) + pow(m4 / (m2 * m2) - 3, 2) / 4) END AS jb
+       FROM c)""", body="""
+SELECT symbol, CAST(n AS BIGINT) AS n, jb AS jarque_bera, CASE WHEN exp(-jb / 2) < 1e-300 THEN 0 ELSE exp(-jb / 2) END AS p_value
+FROM jb
+""")

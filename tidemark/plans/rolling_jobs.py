@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import rolling as ro
+from tidemark.operators.report import pnl_report as render_pnl
 from tidemark.plans.common import clean, instruments, returns, sql_with
+from tidemark.session import run_dir
+from tidemark.sources.files import write_csv
 from tidemark.sources.ingest import CLEAN_BARS_CTE
 
 
@@ -230,3 +233,24 @@ SELECT symbol, arg_max(cum_pnl, trade_date) AS total_pnl, max(cum_pnl) AS peak_p
        min(daily_pnl) AS worst_day
 FROM pnl GROUP BY symbol
 """)
+
+
+def pnl_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The P&L attribution for people, in signed whole dollars, written as CSV and read back."""
+    report = render_pnl(pnl_attribution(spark, data_dir))
+    path = f"{run_dir(spark, 'pnl-report')}/report"
+    write_csv(report, path)
+    return spark.read.schema(report.schema).option("header", True).csv(path)
+
+
+def _dollars(c: str) -> str:
+    return f"""CASE WHEN {c} IS NULL THEN '$+nan' ELSE '$' || CASE WHEN round({c}, 6) < 0 THEN '-' ELSE '+' END
+       || format('{{:,}}', CAST(round_even(abs(round({c}, 6)), 0) AS BIGINT)) END AS {c}"""
+
+
+PNL_REPORT_SQL = f"""
+WITH p AS ({PNL_ATTRIBUTION_SQL})
+SELECT symbol, {_dollars("total_pnl")}, {_dollars("peak_pnl")}, {_dollars("worst_pnl")}, CAST(win_days AS VARCHAR) AS win_days,
+       CAST(loss_days AS VARCHAR) AS loss_days, {_dollars("best_day")}, {_dollars("worst_day")}
+FROM p
+"""

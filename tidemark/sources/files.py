@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -68,17 +70,43 @@ OHLCV = StructType([StructField("trade_date", DateType()), StructField("open", D
                     StructField("close", DoubleType()), StructField("volume", LongType())])
 
 
+def _decoded(name: Column) -> Column:
+    """Percent-decoding that leaves ``+`` alone, and names that aren't encoded."""
+    return F.coalesce(F.try_url_decode(F.regexp_replace(name, r"\+", "%2B")), name)
+
+
 def read_ohlcv(spark: SparkSession, path: str) -> DataFrame:
-    """Read per-symbol OHLCV CSV files named ``<SYMBOL>.csv``; the symbol is the file name.
+    """Read per-symbol OHLCV CSV files named ``<SYMBOL>.csv``; the symbol stands only in the file name.
 
-    The columns after the symbol are read with an explicit schema.
+    Characters that a file name can't hold are percent-encoded in it. The columns
+    are read with an explicit schema: a date, then open, high, low, close and volume.
     """
     df = spark.read.schema(OHLCV).option("header", True).csv(path)
-    # File names arrive percent-encoded (``^`` as ``%5E``); a literal ``+`` is
-    # protected so that decoding does not turn it into a space.
-    encoded = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
-    name = F.url_decode(F.regexp_replace(encoded, r"\+", "%2B"))
-    return df.select(name.alias("symbol"), *[f.name for f in OHLCV.fields])
+    # Spark hands file names over encoded once more.
+    file = F.regexp_extract(_decoded(F.col("_metadata.file_name")), r"(?s)^(.*)\.csv$", 1)
+    return df.select(_decoded(file).alias("symbol"), *[f.name for f in OHLCV.fields])
+
+
+def write_ohlcv(spark: SparkSession, bars: DataFrame, path: str) -> None:
+    """Write one CSV file per symbol to ``path``, named after it, as :func:`read_ohlcv` reads them.
+
+    Spark writes a folder per symbol, in parallel; then each file gets its name,
+    which is one step of the file system per symbol.
+    """
+    # Files whose names begin with a dot or an underscore are hidden from Spark.
+    encoded = F.regexp_replace(F.url_encode("symbol"), r"\+", "%20")
+    encoded = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
+    staging = f"{path}/_{uuid.uuid4().hex}"
+    columns = [F.col("trade_date").alias("date"), *(f.name for f in OHLCV.fields[1:])]
+    (bars.select(encoded.alias("file"), *columns).repartition("file").sortWithinPartitions("file", "date")
+     .write.option("header", True).partitionBy("file").csv(staging))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(staging)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in fs.globStatus(hadoop.Path(f"{staging}/file=*/part-*.csv")):
+        name = unquote(part.getPath().getParent().getName().removeprefix("file="))
+        fs.rename(part.getPath(), hadoop.Path(path, f"{name}.csv"))
+    fs.delete(folder, True)
 
 
 def read_by_symbol(spark: SparkSession, path: str) -> DataFrame:

@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import nan_to_null
@@ -35,9 +35,9 @@ BAD_CLOSE = "bad_close"
 HIGH_BELOW_LOW = "high_below_low"
 
 
-def decide_deliveries(raw: DataFrame) -> DataFrame:
-    """One deciding record per ``(symbol, trade_date)``; NaN prices become null."""
-    record = F.struct(
+def delivery_record() -> Column:
+    """A delivery's values in the order that decides between deliveries: the greatest record counts."""
+    return F.struct(
         F.col("published_at").alias("published_at"),
         nan_to_null("close").alias("close"),
         nan_to_null("open").alias("open"),
@@ -45,20 +45,28 @@ def decide_deliveries(raw: DataFrame) -> DataFrame:
         nan_to_null("low").alias("low"),
         F.col("volume").alias("volume"),
     )
+
+
+def decide_deliveries(raw: DataFrame) -> DataFrame:
+    """One deciding record per ``(symbol, trade_date)``; NaN prices become null."""
     return (raw.groupBy("symbol", "trade_date")
-            .agg(F.max(record).alias("d"))
+            .agg(F.max(delivery_record()).alias("d"))
             .select("symbol", "trade_date", "d.open", "d.high", "d.low", "d.close",
                     "d.volume", "d.published_at"))
 
 
+def rejection_reason(known: Column, close: Column, high: Column, low: Column) -> Column:
+    """Why a deciding record is no clean bar; null when it is one. ``known``: whether the security master has its symbol."""
+    return (F.when(~F.coalesce(known, F.lit(False)), F.lit(UNKNOWN_SYMBOL))
+            .when(F.weekday("trade_date") >= 5, F.lit(NOT_A_WEEKDAY))
+            .when(close.isNull() | (close <= 0), F.lit(BAD_CLOSE))
+            .when(high < low, F.lit(HIGH_BELOW_LOW)))
+
+
 def _with_reason(decided: DataFrame, instruments: DataFrame) -> DataFrame:
     known = instruments.select("symbol").distinct().withColumn("_known", F.lit(True))
-    reason = (F.when(F.col("_known").isNull(), F.lit(UNKNOWN_SYMBOL))
-              .when(F.weekday("trade_date") >= 5, F.lit(NOT_A_WEEKDAY))
-              .when(F.col("close").isNull() | (F.col("close") <= 0), F.lit(BAD_CLOSE))
-              .when(F.col("high") < F.col("low"), F.lit(HIGH_BELOW_LOW)))
     return (decided.join(known, "symbol", "left")
-            .withColumn("reason", reason)
+            .withColumn("reason", rejection_reason(*(F.col(c) for c in ("_known", "close", "high", "low"))))
             .drop("_known"))
 
 

@@ -58,6 +58,7 @@ TABLES = {
     "instruments": INSTRUMENTS,
     "portfolios": PORTFOLIOS,
     "holdings": HOLDINGS,
+    "past_holdings": HOLDINGS,
     "scenarios": SCENARIOS,
     "signal_scores": SIGNAL_SCORES,
 }
