@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,62 @@ def test_dense_strings_are_added(spark):
     assert not spans[10] and not spans[12] and not spans[13] and not spans[2]
 
 
+def dense_by_counting(text):
+    """Dense stretches beside known forms, each window counted anew."""
+    chars = list(text)
+    for span in known(text):
+        _, a, b = span.split(":")
+        chars[int(a):int(b)] = " " * (int(b) - int(a))
+    out = []
+    for m in re.finditer(r"[A-Za-z0-9+/_-]{20,}", "".join(chars)):
+        x = m[0]
+        if any(re.fullmatch(p, x) for p in (r"[^0-9]*", r"[^A-Za-z]*", UUID, r"[A-Za-z0-9+/]{30}EXAMPLEKEY")):
+            continue
+        least = 3.0 if re.fullmatch("[0-9A-Fa-f]*", x) else 3.75
+        windows = [i for i in range(len(x) - WINDOW + 1) if entropy(x[i:i + WINDOW]) >= least - 1e-9
+                   and not re.search(r"(?i:example)|(.)\1{7,}", x[i:i + WINDOW])]
+        if windows:
+            out.append((m.start() + windows[0], m.start() + windows[-1] + WINDOW))
+    return out
+
+
+UUID = r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+
+
+def test_dense_stretches_equal_counting(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+    parts = [lambda: "".join(rng.choices(letters, k=rng.randrange(5, 60))), lambda: "a1" * rng.randrange(12), lambda: "AKIA" + "Z9Y8" * 5,
+             lambda: "token=abcdef99", lambda: " ", lambda: "é", lambda: "".join(rng.choices("0123456789ABCDEF", k=30)), lambda: "example",
+             lambda: "x" * 9, lambda: "".join(rng.choices("0123456789abcdef", k=25))]
+    texts = ["".join(rng.choice(parts)() for _ in range(8)) for _ in range(300)]
+    df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, secrets string")
+    found = {r.doc_id: [(x.start, x.end) for x in r.secrets if x.kind == "entropy"] for r in find_secrets(df).collect()}
+    assert sum(map(len, found.values())) > 100
+    for i, text in enumerate(texts):
+        assert found[i] == dense_by_counting(text), text
+
+
+def test_secrets_beside_known_forms_and_in_very_long_strings(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(4)
+    secret = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))
+    blob = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    df = spark.createDataFrame([(1, "AKIA" + "Q7" * 8 + "/" + secret), (2, "see " + blob)], "doc_id long, text string")
+    began = time.monotonic()
+    out = {r.doc_id: r.t for r in find_secrets(df).select("doc_id", redact(F.col("text"), F.col("secrets")).alias("t")).collect()}
+    assert secret[1:] not in out[1] and "AKIA" not in out[1]
+    assert len(out[2]) < 200
+    assert time.monotonic() - began < 120
+
+
+def test_empty_table_and_repeated_rows(spark):
+    assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    rows = spark.createDataFrame([(None, TEXTS[9]), (None, TEXTS[9])], "doc_id long, text string")
+    assert [len(r.secrets) for r in find_secrets(rows).collect()] == [2, 2]
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([(1, TEXTS[3]), (2, TEXTS[2]), (3, "")], "doc_id long, text string")
     out = {r.doc_id: r.t for r in find_secrets(df).select("doc_id", redact(F.col("text"), F.col("secrets")).alias("t")).collect()}

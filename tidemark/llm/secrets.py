@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,71 +56,112 @@ def _weight(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _dense_range(value: Column, least: Column, harmless: str) -> Column:
     """First start and last end of the windows of ``value`` with at least ``least`` bits a character.
 
     Windows that hold a match of ``harmless`` don't count.
 
-    The sum of count * log2(count) over a window's characters gives its
-    entropy. Moving on by one character changes two counts, so only their terms
-    are taken out and put in.
+    The sum of count * log2(count) over a window's characters gives its entropy.
+    The window and its counts, a character each at the place of their code, are
+    carried along, so moving on by one character changes two counts and two terms
+    however long the string is.
     """
-    def count(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
+    zero = ord("0")
 
-    def step(state: Column, i: Column) -> Column:
-        new = F.substring(value, i, F.lit(1))
-        old = F.when(i > WINDOW, F.substring(value, i - WINDOW, F.lit(1)))
-        kept = F.substring(value, F.greatest(i - WINDOW + 1, F.lit(1)), F.least(i - 1, F.lit(WINDOW - 1)))
-        gone = F.when(old.isNull(), 0.0).otherwise(_weight(count(kept, old) + 1) - _weight(count(kept, old)))
-        total = state["total"] - gone + _weight(count(kept, new) + 1) - _weight(count(kept, new))
-        dense = (i >= WINDOW) & (F.lit(WINDOW).cast("double") * (F.log2(F.lit(float(WINDOW))) - least) >= total)
-        dense = F.when(dense, ~F.substring(value, i - WINDOW + 1, F.lit(WINDOW)).rlike(harmless)).otherwise(False)
-        return F.struct(total.alias("total"),
-                        F.when(dense & state["first"].isNull(), i - WINDOW).otherwise(state["first"]).alias("first"),
-                        F.when(dense, i).otherwise(state["last"]).alias("last"))
+    def count(state: Column, char: Column) -> Column:
+        return F.ascii(F.substring(state["counts"], F.ascii(char) + 1, F.lit(1))) - zero
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("int").alias("first"),
-                     F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step)
+    def put(counts: Column, char: Column, n: Column) -> Column:
+        return F.overlay(counts, F.char(n + zero), F.ascii(char) + 1, F.lit(1))
 
+    def step(state: Column, new: Column) -> Column:
+        full = state["i"] >= WINDOW
+        old = F.substring(state["window"], F.lit(1), F.lit(1))
+        gone = F.when(full, count(state, old))
+        before = count(state, new) - F.when(full & (old == new), 1).otherwise(0)
+        total = (state["total"] - F.when(full, _weight(gone) - _weight(gone - 1)).otherwise(0.0)
+                 + _weight(before + 1) - _weight(before))
+        counts = put(F.when(full, put(state["counts"], old, gone - 1)).otherwise(state["counts"]), new, before + 1)
+        window = F.concat(F.when(full, F.substring(state["window"], F.lit(2), F.lit(WINDOW))).otherwise(state["window"]), new)
+        moved = F.struct((state["i"] + 1).alias("i"), window.alias("window"), counts.alias("counts"), total.alias("total"))
 
-def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Spans (kind, start, end) of secrets in a text, by start, then kind.
+        def judge(x: Column) -> Column:
+            dense = (x["i"] >= WINDOW) & (F.lit(WINDOW * math.log2(WINDOW)) - WINDOW * least >= x["total"] - 1e-9)
+            return _with(F.when(dense, ~x["window"].rlike(harmless)).otherwise(False), lambda counted: F.struct(
+                x["i"].alias("i"), x["window"].alias("window"), x["counts"].alias("counts"), x["total"].alias("total"),
+                F.when(counted & state["first"].isNull(), x["i"] - WINDOW).otherwise(state["first"]).alias("first"),
+                F.when(counted, x["i"]).otherwise(state["last"]).alias("last")))
 
-    Positions count code points, the end is exclusive. Known forms come first;
-    a dense stretch of a candidate string is added as kind ``entropy`` unless it
-    touches a known form. A candidate that is nothing but a match of an
-    ``allowed`` pattern is left out; in others only the windows that hold a
-    match don't count, so a secret beside one is found. A null text has no spans.
-    """
-    text = F.coalesce(text, F.lit(""))
+        return _with(moved, judge)
+
+    nothing = F.lit(None).cast("int")
+    start = F.struct(F.lit(0).alias("i"), F.lit("").alias("window"), F.lit("0" * 128).alias("counts"), F.lit(0.0).alias("total"),
+                     nothing.alias("first"), nothing.alias("last"))
+    return F.aggregate(F.split(value, ""), start, step, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
+
+
+def known_spans(text: Column) -> Column:
+    """Spans of the known forms, by start, then form: (start, rank, kind, end)."""
+    return F.array_sort(F.concat(*[_known(text, rank) for rank in range(len(FORMS))]))
+
+
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of ``spans``, so that all else keeps its place."""
+    def step(state: Column, x: Column) -> Column:
+        start = F.greatest(state["at"], x["start"])
+        return F.struct(F.greatest(state["at"], x["end"]).alias("at"), F.concat(
+            state["out"], F.substring(text, state["at"] + 1, start - state["at"]),
+            F.repeat(F.lit(" "), F.greatest(x["end"] - start, F.lit(0)))).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda s: F.concat(
+        s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def _dense_spans(text: Column, allowed: Sequence[str]) -> Column:
+    """Dense stretches of candidate strings, as spans of kind ``entropy``."""
     held = "|".join(f"(?:{p})" for p in allowed) or "(?!)"
-    known = F.concat(*[_known(text, rank) for rank in range(len(FORMS))])
 
     def dense(x: Column) -> Column:
         least = F.lit(None).cast("double")
         for _, pattern, bits in reversed(CLASSES):
             least = F.when(x["value"].rlike(pattern), F.lit(bits)).otherwise(least)
-        part = _dense_range(x["value"], least, held)
-        return F.struct((x["start"] + part["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"),
-                        F.lit("entropy").alias("kind"), (x["start"] + part["last"]).alias("end"))
+        # The class is found once, not at every step through the string.
+        found = _with(least, lambda bits: _dense_range(x["value"], bits, held))
+        return _with(found, lambda part: F.struct(
+            (x["start"] + part["first"]).alias("start"), F.lit(len(FORMS)).alias("rank"), F.lit("entropy").alias("kind"),
+            (x["start"] + part["last"]).alias("end")))
 
     harmless = "|".join(f"^(?:{p})$" for p in (r"[^0-9]*", r"[^A-Za-z]*", *allowed))
     suspect = F.filter(_places(text, CANDIDATE, "entropy"), lambda x: ~x["value"].rlike(harmless))
-    added = F.filter(F.transform(suspect, dense), lambda x: x["start"].isNotNull() & ~F.exists(
-        known, lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
-    return F.transform(F.array_sort(F.concat(known, added)), lambda x: F.struct(
-        x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return F.filter(F.transform(suspect, dense), lambda x: x["start"].isNotNull())
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", out_col: str = "secrets",
                  allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """Add ``out_col``, the spans of secrets in each whole text (see ``secret_spans``).
+    """Add ``out_col``, the spans (kind, start, end) of secrets in each whole text, by start, then kind.
 
-    Every row is kept as it is; a column named ``out_col`` is replaced.
+    Positions count code points, the end is exclusive. Known forms come first;
+    what they leave of the text is searched for candidate strings, whose dense
+    stretches are added as kind ``entropy``. A candidate that is nothing but a
+    match of an ``allowed`` pattern is left out; in others only the windows that
+    hold a match don't count, so a secret beside one is found. The work grows
+    with the length of a text, also for one unbroken string of megabytes.
+
+    Every row is kept as it is, also repeated ones; a null text has no spans, and
+    a column named ``out_col`` is replaced.
     """
-    return docs.withColumn(out_col, secret_spans(F.col(text_col), allowed))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    known = f"known {uuid.uuid4().hex}"
+    spans = F.concat(F.col(known), _dense_spans(_blanked(text, F.col(known)), allowed))
+    plain = F.transform(F.array_sort(spans), lambda x: F.struct(
+        x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+    return docs.withColumn(known, known_spans(text)).withColumn(out_col, plain).drop(known)
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
