@@ -34,3 +34,10 @@ def test_full_texts_with_usual_headings(spark):
     df = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], "doc_id long, text string")
     got = {r.doc_id: r.license for r in find_licenses(df, known_digests(spark)).where("whole_text").collect()}
     assert [got.get(i) for i in range(len(cases))] == [name for name, _ in cases]
+
+
+def test_lines_without_usual_words_are_looked_up(spark):
+    notice = "Released under the GNU GPL, version 3."
+    df = spark.createDataFrame([(1, f"first line\n  {notice}\nlast"), (2, notice + " word" * 40)], "doc_id long, text string")
+    rows = find_licenses(df, known_digests(spark, [("GPL-3.0", notice)])).collect()
+    assert [tuple(r) for r in rows] == [(1, "GPL-3.0", False, 1)]

@@ -106,7 +106,7 @@ def find_licenses(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id",
     and empty texts have none; repeated rows count together, also under a null
     id. Other columns are ignored.
     """
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"(?i)licen[sc]e|copying|public domain|\bcc[ -]"))
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"^\s*\S+(?:\s+\S+){1,29}+\s*$"))
     units = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col(text_col).alias("unit"))),
         F.transform(F.coalesce(lines, F.array().cast("array<string>")),
