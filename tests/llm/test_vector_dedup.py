@@ -58,3 +58,10 @@ def test_finds_what_brute_force_finds(spark, monkeypatch, cell):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_long_text_labels(spark):
+    label = "a label of more than sixty-four bytes " * 3
+    rows = [(1, [1.0, 2.0], label), (2, [1.0, 2.0], label), (3, [1.0, 2.0], label + "x"), (4, [2.0, 4.1], label)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    assert {r.vec_id: r.component_id for r in near_vectors(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 1}

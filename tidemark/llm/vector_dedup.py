@@ -134,7 +134,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_id
                 x = x.to_numpy() + 0.0 if fine else np.zeros(0)  # -0.0 becomes 0.0
                 fine = len(x) > 0 and np.isfinite(x).all() and x.any()
                 values.append(x.tobytes() if fine else None)
-                names.append(hashlib.blake2b(values[-1], digest_size=16, key=str(label).encode()).digest() if fine else None)
+                names.append(hashlib.blake2b(values[-1], digest_size=16, key=hashlib.sha256(label.encode()).digest()).digest() if fine else None)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(names, pa.binary()),
                                               pa.array(values, pa.binary())], names=["vec_id", "label", "name", "vector"])
 
