@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,8 @@ import numpy as np
 #: A run of white space before a space and another white-space character: cut more carefully.
 _RUN = re.compile(r" \s")
 _CUT = re.compile(r"(?= \S)")
+#: Within a piece: after a letter before punctuation or white space, and after a single line break.
+_WITHIN = re.compile(r"(?<=[^\W\d_])(?=[\s!-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
 #: Marks a text's first piece, which has no space before it; never part of a valid text.
 _FIRST = "\ud800"
 
@@ -18,8 +21,8 @@ _FIRST = "\ud800"
 class _Pieces(dict):
     """Numbers pieces in order of first sight and notes the new ones."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, known: list[str] = ()) -> None:
+        super().__init__(zip(known, range(len(known))))
         self.new: list[str] = []
 
     def __missing__(self, piece: str) -> int:
@@ -33,36 +36,57 @@ class TextEncoder:
 
     Pre-tokenizers of byte-level and word-level BPE always cut before a space
     that a non-space character follows, so the text may be cut there and each
-    distinct piece encoded once. ``max_pieces`` and ``max_ids`` bound the memory
-    of remembered pieces.
+    distinct piece encoded once; a new piece is cut further, as its word is often
+    known without the punctuation behind it. ``max_pieces`` bounds the memory:
+    beyond it, pieces that were not used again are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 400_000, max_ids: int = 8_000_000) -> None:
+    def __init__(self, tokenizer_json: str, max_pieces: int = 300_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.max_pieces, self.max_ids = max_pieces, max_ids
-        self._forget()
-
-    def _forget(self) -> None:
+        self.max_pieces = max_pieces
+        #: Strings that are one token each wherever they stand; pieces that hold one are not cut further.
+        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts: dict[str, bytes] = {}
         self.pieces = _Pieces()
+        self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.begin = np.zeros(1, np.int64)
 
+    def _ids_of(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known pieces in a row, and where each piece's end."""
+        length = self.begin[number + 1] - self.begin[number]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        return self.ids[np.repeat(self.begin[number] - ends[:-1], length) + np.arange(ends[-1])], ends
+
+    def _forget(self) -> None:
+        """Keep the pieces that were used more than once, half of ``max_pieces`` at most."""
+        enough = max(2, int(np.partition(self.uses, -self.max_pieces // 2)[-self.max_pieces // 2]) + 1)
+        kept = np.flatnonzero(self.uses >= enough)
+        names = list(self.pieces)
+        self.ids, self.begin = self._ids_of(kept)
+        self.pieces, self.uses = _Pieces([names[i] for i in kept]), self.uses[kept] // 2
+
     def _learn(self) -> None:
         new, self.pieces.new = self.pieces.new, []
         if not new:
             return
-        found = self.tokenizer.encode_batch(
-            [p[1:] if p[:1] == _FIRST else " " + p for p in new], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) for x in ids])])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in ids)])
+        if len(self.parts) > self.max_pieces:
+            self.parts.clear()
+        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in new]
+        parts = [[t] if any(w in t for w in self.whole) else _WITHIN.split(t) for t in texts]
+        unknown = list({q for own in parts for q in own if q not in self.parts})
+        for q, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
+            self.parts[q] = array("I", found.ids).tobytes()
+        ids = [b"".join([self.parts[q] for q in own]) for own in parts]
+        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) // 4 for x in ids])])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin; a null text has none."""
-        if len(self.pieces) > self.max_pieces or len(self.ids) > self.max_ids:
+        if len(self.pieces) > self.max_pieces:
             self._forget()
         pieces: list[str] = []
         counts = np.zeros(len(texts) + 1, np.int64)
@@ -78,10 +102,11 @@ class TextEncoder:
             counts[i + 1] = len(own)
         number = np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
         self._learn()
-        length = self.begin[number + 1] - self.begin[number]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        at = np.repeat(self.begin[number] - ends[:-1], length) + np.arange(ends[-1])
-        return self.ids[at], ends[np.cumsum(counts)]
+        uses = np.bincount(number, minlength=len(self.pieces))
+        uses[:len(self.uses)] += self.uses
+        self.uses = uses
+        ids, ends = self._ids_of(number)
+        return ids, ends[np.cumsum(counts)]
 
 
 @lru_cache(maxsize=1)

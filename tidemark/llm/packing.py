@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from tidemark.llm.encoder import TextEncoder
+from tidemark.llm.encoder import shared_encoder
 
 #: Cost of a piece of n tokens: LINEAR * n for the dense layers, QUADRATIC * n * n for attention.
 LINEAR, QUADRATIC = 1.0, 1.0 / 4096
@@ -49,7 +49,7 @@ def assign(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, i
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 1,
-                   window_tokens: int = 4_000_000, id_col: str = "doc_id",
+                   window_tokens: int = 2_000_000, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Pack whole documents into sequences of at most ``capacity`` tokens.
 
@@ -67,7 +67,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     rules = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(rules.value)
+        encoder = shared_encoder(rules.value)
         first = TaskContext.get().partitionId() << 40
         keys: list[int | None] = []
         found: list[np.ndarray] = []

@@ -54,12 +54,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``."""
+    """Documents of token files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids``.
+
+    The files' offsets, one number each, go to the ids, which are not moved.
+    """
     rows = spark.read.schema(FILE_COLUMNS).orc(path)
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    return rows.join(offsets, "part").select(
+    return rows.join(F.broadcast(offsets), "part").select(
         "doc_id", (F.col("before") + F.col("position")).alias("start"), "n_tokens", "ids")
 
 
