@@ -99,14 +99,14 @@ def find_licenses(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Licences that whole texts or single lines of texts consist of.
 
-    Looks up the canonical digest of every whole text, and of every line with
-    two to thirty words, among ``digests`` (license, digest) by a hash join.
+    Looks up the canonical digest of every whole text, and of every line that
+    isn't blank, among ``digests`` (license, digest) by a hash join.
     Returns a row per document and licence found: ``doc_id``, ``license``,
     ``whole_text`` (the text is nothing but the licence) and ``n_lines``. Null
     and empty texts have none; repeated rows count together, also under a null
     id. Other columns are ignored.
     """
-    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"^\s*\S+(?:\s+\S+){1,29}+\s*$"))
+    lines = F.filter(F.split(F.col(text_col), "\n"), lambda x: x.rlike(r"\S"))
     units = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), F.col(text_col).alias("unit"))),
         F.transform(F.coalesce(lines, F.array().cast("array<string>")),
