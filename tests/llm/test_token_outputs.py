@@ -11,7 +11,7 @@ from tidemark.llm.token_files import read_token_files, with_checksum, write_toke
 
 TEXTS = ["", None, " ", "  ", "a  b", "a \n b", "\n\n x", "foo ", " foo  \t bar", "it's  'll ok",
          "x <|endoftext|> y", "e ́x", "ΑΣ ΟΔΟΣ.", "a" * 3000, "日本 語　 テ",
-         "a\x1c \x1cb", "\r\n \r\n a", "the cat sat on the mat. " * 900, "the cat"]
+         "a\x1c \x1cb", "\r\n \r\n a", "Éa, Straße\nÀÿ İstanbul ªµº a×b naïve\ufb01 ǅz", "the cat sat on the mat. " * 900, "the cat"]
 
 
 def tokenizer(name):

@@ -14,21 +14,14 @@ _RUN = re.compile(r" \s")
 _CUT = re.compile(r"(?= \S)")
 #: Within a piece: after a letter before punctuation or white space, and after a single line break.
 _WITHIN = re.compile(r"(?<=[^\W\d_])(?=[\s!-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
-#: Marks a text's first piece, which has no space before it; never part of a valid text.
+#: Marks a piece without a space before it; never part of a valid text.
 _FIRST = "\ud800"
+#: Whether a piece consists of Latin letters.
+_is_word = re.compile(_FIRST + "?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 
-class _Pieces(dict):
-    """Numbers pieces in order of first sight and notes the new ones."""
-
-    def __init__(self, known: list[str] = ()) -> None:
-        super().__init__(zip(known, range(len(known))))
-        self.new: list[str] = []
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = number = len(self)
-        self.new.append(piece)
-        return number
+def _text(piece: str) -> str:
+    return piece[1:] if piece[:1] == _FIRST else " " + piece
 
 
 class TextEncoder:
@@ -37,60 +30,60 @@ class TextEncoder:
     Pre-tokenizers of byte-level and word-level BPE always cut before a space
     that a non-space character follows, so the text may be cut there and each
     distinct piece encoded once; a new piece is cut further, as its word is often
-    known without the punctuation behind it. ``max_pieces`` bounds the memory:
-    beyond it, pieces that were not used again are forgotten.
+    known without the punctuation behind it. Beyond ``max_pieces``, pieces are set
+    aside, and forgotten if not used again before as many new ones came.
     """
 
-    def __init__(self, tokenizer_json: str, max_pieces: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, max_pieces: int = 250_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.max_pieces = max_pieces
         #: Strings that are one token each wherever they stand; pieces that hold one are not cut further.
         self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.parts: dict[str, bytes] = {}
-        self.pieces = _Pieces()
-        self.uses = np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-        self.begin = np.zeros(1, np.int64)
-
-    def _ids_of(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of known pieces in a row, and where each piece's end."""
-        length = self.begin[number + 1] - self.begin[number]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        return self.ids[np.repeat(self.begin[number] - ends[:-1], length) + np.arange(ends[-1])], ends
-
-    def _forget(self) -> None:
-        """Keep the pieces that were used more than once, half of ``max_pieces`` at most."""
-        enough = max(2, int(np.partition(self.uses, -self.max_pieces // 2)[-self.max_pieces // 2]) + 1)
-        kept = np.flatnonzero(self.uses >= enough)
-        names = list(self.pieces)
-        self.ids, self.begin = self._ids_of(kept)
-        self.pieces, self.uses = _Pieces([names[i] for i in kept]), self.uses[kept] // 2
-
-    def _learn(self) -> None:
-        new, self.pieces.new = self.pieces.new, []
-        if not new:
-            return
-        if len(self.parts) > self.max_pieces:
-            self.parts.clear()
-        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in new]
-        parts = [[t] if any(w in t for w in self.whole) else _WITHIN.split(t) for t in texts]
-        unknown = list({q for own in parts for q in own if q not in self.parts})
-        for q, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.parts[q] = array("I", found.ids).tobytes()
-        ids = [b"".join([self.parts[q] for q in own]) for own in parts]
-        self.begin = np.concatenate([self.begin, self.begin[-1] + np.cumsum([len(x) // 4 for x in ids])])
-        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+        self.spelling = self._spelling()
+        #: Ids of pieces as unsigned 32-bit integers.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _spelling(self) -> dict[int, str]:
+        """How the vocabulary writes a word's space and each Latin letter; empty if it may cut such a word."""
+        def written(text: str) -> list[str]:
+            normalizer = self.tokenizer.normalizer
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+        letters = "".join(filter(_is_word, map(chr, range(256))))
+        spelling = {ord(c): "".join(written(c)) for c in letters}
+        spelling[ord(" ")] = "".join(written(" a")).removesuffix(spelling[ord("a")])
+        return spelling if all(written(w) == [w.translate(spelling)] for w in (letters, " " + letters)) else {}
+
+    def _learn(self, new: list[str]) -> None:
+        """Find the ids of new pieces; words of letters go to the vocabulary's merges directly."""
+        together = " " + "\n ".join(new)
+        uncut = {p for p in new if any(w in _text(p) for w in self.whole)} if any(w in together for w in self.whole) else set()
+        parts = {}
+        for piece in new:
+            if piece not in uncut and not _is_word(piece):
+                first, *rest = _WITHIN.split(piece)
+                parts[piece] = [first, *[_FIRST + q for q in rest]]
+        plain = {p for p in new if p not in parts and p not in uncut}.union(*parts.values()).difference(self.known)
+        words = list(filter(_is_word, plain)) if self.spelling else []
+        spelled = (" " + "\n ".join(words)).replace(" " + _FIRST, "").translate(self.spelling).split("\n")
+        for word, letters in zip(words, spelled):
+            self.known[word] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        others = [*plain.difference(words), *uncut]
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(list(map(_text, others)), add_special_tokens=False)):
+            self.known[piece] = array("I", found.ids).tobytes()
+        for piece, own in parts.items():
+            self.known[piece] = b"".join([self.known[q] for q in own])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin; a null text has none."""
-        if len(self.pieces) > self.max_pieces:
-            self._forget()
-        pieces: list[str] = []
-        counts = np.zeros(len(texts) + 1, np.int64)
-        for i, text in enumerate(texts):
+        pieces: list[list[str]] = []
+        for text in texts:
             text = text or ""
             if _RUN.search(text):
                 own = _CUT.split(text)
@@ -98,15 +91,14 @@ class TextEncoder:
             else:
                 own = text.split(" ")
             own[0] = _FIRST + own[0]
-            pieces += own
-            counts[i + 1] = len(own)
-        number = np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
-        self._learn()
-        uses = np.bincount(number, minlength=len(self.pieces))
-        uses[:len(self.uses)] += self.uses
-        self.uses = uses
-        ids, ends = self._ids_of(number)
-        return ids, ends[np.cumsum(counts)]
+            pieces.append(own)
+        if len(self.known) > self.max_pieces:
+            self.known, self.older = {}, self.known
+        new = set().union(*pieces).difference(self.known)
+        self.known.update([(p, self.older[p]) for p in new if p in self.older])
+        self._learn([p for p in new if p not in self.known])
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in pieces]
+        return np.frombuffer(b"".join(ids), np.uint32), np.cumsum([0] + [len(x) // 4 for x in ids])
 
 
 @lru_cache(maxsize=1)
