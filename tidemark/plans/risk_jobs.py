@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import returns as ret
-from tidemark.operators import risk
+from tidemark.operators import risk, sectors
 from tidemark.plans.common import clean, instruments, returns, sql_with
 from tidemark.session import run_dir
 from tidemark.sources.files import write_csv
@@ -67,6 +67,46 @@ WHERE n >= 3
 """)
 
 
+def sector_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk report per industry sector, each an equal-weight investment in its symbols.
+
+    Every sector's daily return series is written in date order, and the report computed from it.
+    """
+    rets, master = returns(spark, data_dir), instruments(spark, data_dir)
+    series = sectors.sector_returns(rets, master)
+    path = f"{run_dir(spark, 'sector-returns')}/series"
+    series.repartitionByRange("trade_date").sortWithinPartitions("trade_date", "sector").write.parquet(path)
+    return sectors.sector_risk(spark.read.schema(series.schema).parquet(path), sectors.sector_sizes(rets, master),
+                               ret.benchmark_returns(rets, master))
+
+
+SECTOR_RISK_SQL = sql_with(CLEAN_BARS_CTE, """
+r AS (SELECT sector, symbol, trade_date, r FROM rets LEFT JOIN instruments USING (symbol)
+      WHERE r IS NOT NULL AND symbol NOT IN (SELECT symbol FROM benchmark))""", """
+b AS (SELECT trade_date, r AS b FROM rets WHERE r IS NOT NULL AND symbol IN (SELECT symbol FROM benchmark))""", """
+s AS (SELECT sector, trade_date, avg(r) AS s FROM r GROUP BY sector, trade_date)""", """
+v AS (SELECT s.*, b, quantile_cont(s, 0.05) OVER (PARTITION BY sector) AS q,
+             product(1 + s) OVER (PARTITION BY sector ORDER BY trade_date) AS v
+      FROM s LEFT JOIN b USING (trade_date))""", """
+d AS (SELECT *, v / greatest(1, max(v) OVER (PARTITION BY sector ORDER BY trade_date)) - 1 AS dd FROM v)""", """
+m AS (
+  SELECT sector, count(*) AS n_days, avg(s) * 252 AS annual_return, stddev_samp(s) * sqrt(252) AS volatility,
+         stddev_samp(s) FILTER (s < 0) * sqrt(252) AS down, any_value(q) AS var_95, quantile_cont(s, 0.01) AS var_99,
+         avg(s) FILTER (s <= q) AS cvar_95, min(dd) AS max_drawdown,
+         CASE WHEN var_samp(b) > 0 THEN covar_samp(s, b) / var_samp(b) END AS beta,
+         avg(s) FILTER (b IS NOT NULL) AS ms, avg(b) AS mb,
+         skewness(s) * (count(*) - 2) / sqrt(count(*) * (count(*) - 1)) AS skewness, kurtosis_pop(s) AS kurtosis
+  FROM d GROUP BY sector HAVING count(*) >= 3)""", """
+n AS (SELECT sector, count(DISTINCT symbol) AS n_symbols FROM r GROUP BY sector)""", body="""
+SELECT m.sector, n_symbols, n_days, annual_return, volatility,
+       CASE WHEN volatility <> 0 THEN (annual_return - 0.053) / volatility END AS sharpe,
+       CASE WHEN down > 0 THEN (annual_return - 0.053) / down END AS sortino,
+       var_95, var_99, cvar_95, max_drawdown, beta,
+       (ms - 0.053 / 252 - beta * (mb - 0.053 / 252)) * 252 AS alpha, skewness, kurtosis
+FROM m JOIN n ON m.sector IS NOT DISTINCT FROM n.sector
+""")
+
+
 DD_CTE = """
 ddr AS (SELECT symbol, trade_date, close, r,
                close / max(close) OVER (PARTITION BY symbol ORDER BY trade_date
