@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import allocation
+from tidemark.operators import allocation, falls
 from tidemark.operators import portfolio as pf
-from tidemark.plans.common import clean, raw, returns, sql_with
+from tidemark.plans.common import clean, instruments, raw, returns, sql_with
 from tidemark.plans.data_jobs import LATEST_HOLDINGS_CTE
 from tidemark.sources.ingest import CLEAN_BARS_CTE
 
@@ -136,6 +136,30 @@ def stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
                           raw(spark, data_dir, "scenarios"))
 
 
+def historical_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What today's portfolios would have lost in the market's five deepest falls."""
+    return falls.historical_stress(clean(spark, data_dir), instruments(spark, data_dir), raw(spark, data_dir, "holdings"),
+                                   raw(spark, data_dir, "portfolios"))
+
+
+HISTORICAL_STRESS_SQL = sql_with(CLEAN_BARS_CTE, LATEST_HOLDINGS_CTE, _weights_sql("clean"), """
+bm AS (SELECT trade_date, close, max(close) OVER (ORDER BY trade_date) AS top
+       FROM clean WHERE symbol IN (SELECT symbol FROM benchmark))""", """
+fall AS (SELECT min(trade_date) AS peak_date, arg_min(trade_date, (close, trade_date)) AS trough_date,
+                min(close) / top - 1 AS benchmark_return
+         FROM bm GROUP BY top HAVING min(close) < top ORDER BY benchmark_return, peak_date LIMIT 5)""", """
+mv AS (SELECT symbol, fall.*, min(trade_date) <= peak_date AND max(trade_date) >= trough_date AS covered,
+              arg_max(close, trade_date) FILTER (trade_date <= trough_date)
+              / arg_max(close, trade_date) FILTER (trade_date <= peak_date) - 1 AS move
+       FROM clean CROSS JOIN fall GROUP BY symbol, peak_date, trough_date, benchmark_return)""", body="""
+SELECT portfolio_id, peak_date, trough_date, benchmark_return,
+       coalesce(sum(weight) FILTER (covered), 0) AS covered_weight,
+       coalesce(any_value(notional), 1000000) * sum(weight * move) FILTER (covered) AS pnl
+FROM mw JOIN mv USING (symbol) LEFT JOIN portfolios USING (portfolio_id)
+GROUP BY portfolio_id, peak_date, trough_date, benchmark_return
+""")
+
+
 def price_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """5th, 50th and 95th percentile bands of 500 simulated 60-point price paths per symbol."""
     bars, rets, _ = _inputs(spark, data_dir)
