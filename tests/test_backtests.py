@@ -107,3 +107,18 @@ def test_signed_dollars(spark):
         spark.createDataFrame(list(enumerate(amounts)), "i long, x double"), "i").orderBy("i")
     assert [r[0] for r in df.select(signed_dollars(F.col("x"))).collect()] == [
         "$+1,234", "$-1,234,567", "$+12", "$+14", "$-0", "$+0", "$+0", "$+12", "$+nan", "$+nan"]
+
+
+def test_scores_published_too_late_change_nothing(spark):
+    # Prices and scores are made up for the test.
+    day = lambda n: dt.date(2020, 1, n)
+    at = lambda n, hour=18: dt.datetime(2020, 1, n, hour)
+    bars = spark.createDataFrame([(s, day(n), c) for s, closes in {"A": [1.0, 2.0, 1.0], "B": [1.0, 1.0, 4.0]}.items()
+                                  for n, c in enumerate(closes, 1)], "symbol string, trade_date date, close double")
+    scores = [("m", "A", day(1), 0.9, at(1)), ("m", "B", day(1), None, at(1)), ("m", "A", day(2), 0.7, at(2)), ("m", "A", day(2), 0.2, at(2, 20))]
+    late = [("m", "A", day(1), 0.1, at(2, 0)), ("m", "B", day(2), 0.9, at(3))]
+    schema = "model string, symbol string, trade_date date, probability double, published_at timestamp"
+    for rows in (scores, scores + late):
+        days = backtests.model_days(bars, spark.createDataFrame(rows, schema)).orderBy("trade_date").collect()
+        assert [(r.trade_date.day, r.n_held) for r in days] == [(2, 1), (3, 0)]
+        assert np.allclose([(r.x, r.u) for r in days], [(np.log(2), np.log(2) / 2), (0, -np.log(2))])
