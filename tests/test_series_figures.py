@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from tidemark.functions.members import map_portfolios
 from tidemark.functions.pairs import map_pairs, pair_moments, rolling_correlation
 
 START = dt.date(2021, 11, 1)
@@ -38,6 +39,16 @@ def test_pairs_use_shared_days_once(spark, series, returns):
     assert got["C", "C"]["corr"] == pytest.approx(1)
 
 
+def test_portfolios_need_every_member(spark, series, returns):
+    members = spark.createDataFrame([(1, "A", 0.25), (1, "C", -1.0), (2, "B", 1.0), (3, "B", 0.5), (3, "Z", 0.5)],
+                                    "portfolio_id long, symbol string, weight double")
+    rows = map_portfolios(members, returns, lambda symbols, w, days, r: (days, w @ r), "day array<int>, ret array<double>", blocks=2).collect()
+    got = {(r["portfolio_id"], dt.date(1970, 1, 1) + dt.timedelta(days=d)): v for r in rows for d, v in zip(r["day"], r["ret"])}
+    want = {(1, d): 0.25 * series["A"][d] - series["C"][d] for d in set(series["A"]) & set(series["C"])}
+    want |= {(2, d): r for d, r in series["B"].items()}
+    assert got == pytest.approx(want)
+
+
 def test_rolling_correlation_of_calm_and_constant_stretches():
     rng = np.random.default_rng(6)
     a, b = rng.normal(0, 0.02, (2, 300))
