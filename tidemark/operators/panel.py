@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.members import map_portfolios
 from tidemark.operators.returns import benchmark_symbols
 from tidemark.sources.holdings import members_with_history
 
@@ -42,12 +43,11 @@ def trading_calendar(clean: DataFrame) -> DataFrame:
 
 def complete_dates(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     """Per portfolio, the sessions on which every member with history has a clean bar."""
-    members = members_with_history(holdings, clean)
-    sizes = members.groupBy("portfolio_id").agg(F.count("*").alias("n_members"))
-    present = (members.join(clean.select("symbol", "trade_date"), "symbol")
-               .groupBy("portfolio_id", "trade_date").agg(F.count("*").alias("_n")))
-    return (present.join(sizes, "portfolio_id").where(F.col("_n") == F.col("n_members"))
-            .select("portfolio_id", "trade_date", "n_members"))
+    members = members_with_history(holdings, clean).withColumn("weight", F.lit(1.0))
+    present = clean.select("symbol", "trade_date", F.lit(1.0).alias("r"))
+    years = map_portfolios(members, present, lambda symbols, w, days, r: (len(symbols), days), "n_members long, day array<int>")
+    return (years.select("portfolio_id", "n_members", F.explode("day").alias("day"))
+            .select("portfolio_id", F.date_from_unix_date("day").alias("trade_date"), "n_members"))
 
 
 def reference_check(raw_bars: DataFrame, clean: DataFrame, instruments: DataFrame) -> DataFrame:
