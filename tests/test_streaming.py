@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
 from tidemark.sources.schemas import BARS, INSTRUMENTS
-from tidemark.streaming.alerts import RAISE, RETRACT, run_outlier_alerts
+from tidemark.sources.upsert import BarTable
+from tidemark.streaming.alerts import BUCKETS, RAISE, RETRACT, AlertTable, run_outlier_alerts
 from tidemark.streaming.ingest import run_stream_ingest
 
 
@@ -59,3 +60,25 @@ def test_correction_retracts_alert_after_restart(spark):
     stored = {r.trade_date: r.close for r in table.clean().collect()}
     assert stored[dates[jump]] == fixed[jump]
     assert len(stored) == len(dates)
+
+
+def test_many_symbols_share_few_files_and_keep_their_alerts(spark):
+    # Made-up prices: 150 symbols that alternate by a fifth of a percent and jump once.
+    dates, names = _sessions(30), [f"S{i:03d}" for i in range(150)]
+    closes = [100 + 0.2 * (i % 2) for i in range(29)] + [130.0]
+    days = spark.createDataFrame([(d, c) for d, c in zip(dates, closes)], "trade_date date, close double")
+    bars = days.crossJoin(spark.createDataFrame([(n,) for n in names], "symbol string")).select(
+        "symbol", "trade_date", *(F.col("close").alias(c) for c in ("open", "high", "low", "close")),
+        F.lit(1000).cast("long").alias("volume"), F.col("trade_date").cast("timestamp").alias("published_at"))
+    instruments = spark.createDataFrame([(n, n, None, "XNYS", "USD", dates[0], None, False) for n in names], INSTRUMENTS)
+    root = run_dir(spark, "alert-files")
+    table, alerts = BarTable(spark, f"{root}/bars", instruments), AlertTable(spark, f"{root}/alerts")
+    # The second batch corrects one symbol's jump; the others in its bucket must stay.
+    fixed = bars.where((F.col("symbol") == "S007") & (F.col("trade_date") == F.lit(dates[-1]))).withColumn(
+        "close", F.lit(100.2)).withColumn("published_at", F.expr("published_at + interval 1 day"))
+    for label, batch in (("1", bars), ("2", fixed)):
+        table.merge(batch, label)
+        alerts.refresh(table, batch, label)
+    assert sorted(r.symbol for r in alerts.alerts().collect()) == [n for n in names if n != "S007"]
+    assert [(r.symbol, r.action) for r in alerts.events().where("batch = '2'").collect()] == [("S007", RETRACT)]
+    assert len(spark.read.parquet(alerts.state_path).inputFiles()) <= BUCKETS

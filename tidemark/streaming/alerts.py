@@ -4,9 +4,10 @@ After each micro-batch is merged into the clean bar table, the 20-bar
 z-scores of the symbols the batch touched are recomputed from their clean
 history (a correction can move up to twenty later z-scores), compared with
 the alerts stored for those symbols, and the differences are appended to an
-event log as ``raise`` or ``retract``. The current alerts are then rewritten
-for just those symbols. Each touched symbol also gets a marker row, so a
-symbol whose alerts all disappear still has its stored partition replaced.
+event log as ``raise`` or ``retract``. The current alerts are stored in a fixed number
+of buckets of symbols, and those of the touched symbols are then rewritten.
+Each touched symbol also gets a marker row, so a bucket whose alerts all
+disappear is still replaced.
 
 Event files are written per batch id and a commit marker is written last, so
 replaying a batch after a restart rewrites the same files instead of adding
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, StringType, StructField,
                                StructType)
 
 from tidemark.operators.returns import log_returns
@@ -29,7 +30,14 @@ RAISE, RETRACT = "raise", "retract"
 
 STATE_SCHEMA = StructType([StructField("symbol", StringType()), StructField("trade_date", DateType()),
                            StructField("r", DoubleType()), StructField("z", DoubleType()),
-                           StructField("marker", BooleanType())])
+                           StructField("marker", BooleanType()), StructField("bucket", IntegerType())])
+
+#: Parts of the stored alerts: a batch writes this many files at most, however many symbols it touches.
+BUCKETS = 64
+
+
+def with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("symbol"), F.lit(BUCKETS)).cast("int"))
 
 
 class AlertTable:
@@ -43,7 +51,7 @@ class AlertTable:
 
     @property
     def state_path(self) -> str:
-        return f"{self.root}/state"
+        return f"{self.root}/buckets"
 
     def _state(self) -> DataFrame | None:
         if not path_exists(self.spark, self.state_path):
@@ -56,7 +64,7 @@ class AlertTable:
         done = f"{self.root}/commits/{label}"
         if path_exists(self.spark, f"{done}/_SUCCESS"):
             return
-        touched = batch.select("symbol").distinct()
+        touched = batch.where(F.col("symbol").isNotNull()).select("symbol").distinct()
         bars = table.clean().join(touched, "symbol", "left_semi")
         z = rolling_zscore(log_returns(bars), self.window)
         fresh = z.where(F.abs("z") > self.threshold).select("symbol", "trade_date", "r", "z")
@@ -66,10 +74,16 @@ class AlertTable:
                                      F.lit(None).cast("double").alias("r"),
                                      F.lit(None).cast("double").alias("z"),
                                      F.lit(True).alias("marker"))
-            (fresh.withColumn("marker", F.lit(False)).unionByName(markers)
-             .write.mode("overwrite").parquet(staged))
+            rows = with_bucket(fresh.withColumn("marker", F.lit(False)).unionByName(markers))
+            stored = self._state()
+            if stored is not None:  # other symbols of the buckets that are written anew
+                buckets = with_bucket(touched).select("bucket").distinct()
+                rows = rows.unionByName(stored.join(F.broadcast(buckets), "bucket", "left_semi")
+                                        .join(touched, "symbol", "left_anti"))
+            rows.write.mode("overwrite").parquet(staged)
         new_state = self.spark.read.schema(STATE_SCHEMA).parquet(staged)
-        new_alerts = new_state.where(~F.col("marker")).drop("marker")
+        new_alerts = (new_state.where(~F.col("marker")).join(touched, "symbol", "left_semi")
+                      .drop("marker", "bucket"))
         events = f"{self.root}/events/batch={label}"
         # Events are diffed against the state before this batch, so they are
         # written before the state is replaced and never rewritten on replay.
@@ -79,15 +93,15 @@ class AlertTable:
                 old_alerts = new_alerts.limit(0)
             else:
                 old_alerts = (old.where(~F.col("marker")).join(touched, "symbol", "left_semi")
-                              .drop("marker"))
+                              .drop("marker", "bucket"))
             keys = ["symbol", "trade_date"]
             raised = new_alerts.join(old_alerts.select(*keys), keys, "left_anti").withColumn(
                 "action", F.lit(RAISE))
             retracted = old_alerts.join(new_alerts.select(*keys), keys, "left_anti").withColumn(
                 "action", F.lit(RETRACT))
             raised.unionByName(retracted).write.mode("overwrite").parquet(events)
-        (new_state.repartition("symbol").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(self.state_path))
+        (new_state.repartition("bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.state_path))
         self.spark.range(1).write.mode("overwrite").parquet(done)
 
     def alerts(self) -> DataFrame:
