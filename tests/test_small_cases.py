@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.qp import active_set_qp
 from tidemark.operators import model, rolling
-from tidemark.operators.indicators import FEATURES, anomaly_inputs
+from tidemark.operators.indicators import FEATURES, anomaly_inputs, feature_matrix
 from tidemark.plans import data_jobs, model_jobs
 from tidemark.plans.common import clean, instruments, raw
 from tidemark.session import run_dir
@@ -97,3 +97,8 @@ def test_new_files_change_the_snapshot(spark, tmp_path):
     assert before == snapshot_key(spark, str(tmp_path))
     spark.range(3).write.parquet(str(tmp_path / "b"))
     assert before != snapshot_key(spark, str(tmp_path))
+
+
+def test_features_are_worked_out_a_symbol_at_a_time(spark, odd):
+    plan = feature_matrix(clean(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
