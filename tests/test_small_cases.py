@@ -102,3 +102,7 @@ def test_new_files_change_the_snapshot(spark, tmp_path):
 def test_features_are_worked_out_a_symbol_at_a_time(spark, odd):
     plan = feature_matrix(clean(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan
+
+
+def test_standardised_features_are_not_stored_first(spark, odd):
+    assert not [f for f in model_jobs.standardize_features(spark, odd).inputFiles() if "/features/" in f]
