@@ -106,3 +106,8 @@ def test_features_are_worked_out_a_symbol_at_a_time(spark, odd):
 
 def test_standardised_features_are_not_stored_first(spark, odd):
     assert not [f for f in model_jobs.standardize_features(spark, odd).inputFiles() if "/features/" in f]
+
+
+def test_ingest_makes_no_folder_per_symbol(spark, odd):
+    report = ingest_bars(spark, raw(spark, odd, "bars"), instruments(spark, odd), run_dir(spark, "flat"))
+    assert not [f for f in spark.read.parquet(report.clean_path).inputFiles() if "symbol=" in f]
