@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions.pairs import map_pairs, pair_moments
 from tidemark.functions.qp import active_set_qp
 from tidemark.operators import model, rolling
 from tidemark.operators.indicators import FEATURES, anomaly_inputs, feature_matrix
@@ -111,3 +112,10 @@ def test_standardised_features_are_not_stored_first(spark, odd):
 def test_ingest_makes_no_folder_per_symbol(spark, odd):
     report = ingest_bars(spark, raw(spark, odd, "bars"), instruments(spark, odd), run_dir(spark, "flat"))
     assert not [f for f in spark.read.parquet(report.clean_path).inputFiles() if "symbol=" in f]
+
+
+def test_a_series_is_sent_to_few_tasks(spark):
+    returns = spark.createDataFrame([("A", DAY, 0.1), ("B", DAY, 0.2)], "symbol string, trade_date date, r double")
+    pairs = spark.createDataFrame([("A", "B")], "symbol_a string, symbol_b string")
+    plan = map_pairs(pairs, returns, pair_moments, "n long, corr double, covariance double, mean_a double, mean_b double")
+    assert ", 16)" in plan._jdf.queryExecution().optimizedPlan().toString()
